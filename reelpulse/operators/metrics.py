@@ -29,22 +29,29 @@ def views_and_visitors(df: DataFrame, keys: list[str], user: str = "uuid") -> Da
     )
 
 
-def home_click_filter(events: DataFrame, package: str = APP_PACKAGE,
-                      section: str = FEATURED_SECTION, categories=HOME_CATEGORIES) -> DataFrame:
+def home_click_condition(package: str = APP_PACKAGE, section: str = FEATURED_SECTION,
+                         categories=HOME_CATEGORIES):
     """Clicks of the app in the featured section (a two-level path) for tracked categories."""
     segments = path_segments(F.col("entry1"))
-    return events.where(
-        (F.col("kafkaTopic") == F.lit("click"))
-        & (F.col("pkg") == F.lit(package))
-        & F.col("cid").isin(list(categories))
-        & (F.size(segments) == F.lit(2))
-        & (F.element_at(segments, 1) == F.lit(section))
-    )
+    return ((F.col("kafkaTopic") == F.lit("click"))
+            & (F.col("pkg") == F.lit(package))
+            & F.col("cid").isin(list(categories))
+            & (F.size(segments) == F.lit(2))
+            & (F.try_element_at(segments, F.lit(1)) == F.lit(section)))
 
 
-def content_event_filter(events: DataFrame, package: str = APP_PACKAGE) -> DataFrame:
+def content_event_condition(package: str = APP_PACKAGE):
     """Events of the app that name a content id, whatever the action."""
-    return events.where((F.col("pkg") == F.lit(package)) & non_empty(F.col("nameId")))
+    return (F.col("pkg") == F.lit(package)) & non_empty(F.col("nameId"))
+
+
+def home_click_filter(events: DataFrame, package: str = APP_PACKAGE,
+                      section: str = FEATURED_SECTION, categories=HOME_CATEGORIES) -> DataFrame:
+    return events.where(home_click_condition(package, section, categories))
+
+
+def content_event_filter(events: DataFrame, package: str = APP_PACKAGE) -> DataFrame:
+    return events.where(content_event_condition(package))
 
 
 def home_clicks(events: DataFrame, package: str = APP_PACKAGE, section: str = FEATURED_SECTION,

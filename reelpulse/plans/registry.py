@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelpulse.plans import core
+from reelpulse.plans import core, reports
 
 REPORTS = {
     "decode_events": core.decode_events,
@@ -13,6 +13,51 @@ REPORTS = {
     "home_clicks_daily": core.home_clicks_daily,
     "content_clicks_daily": core.content_clicks_daily,
     "user_records_batch": core.user_records_batch,
+    "hourly_traffic": reports.hourly_traffic,
+    "late_event_report": reports.late_event_report,
+    "offset_gap_check": reports.offset_gap_check,
+    "duplicate_delivery_report": reports.duplicate_delivery_report,
+    "dedup_event_log": reports.dedup_event_log,
+    "consumer_lag": reports.consumer_lag,
+    "resume_from_offsets": reports.resume_from_offsets,
+    "sampled_events": reports.sampled_events,
+    "traffic_anomaly_detection": reports.traffic_anomaly_detection,
+    "payload_field_profile": reports.payload_field_profile,
+    "schema_drift_report": reports.schema_drift_report,
+    "surrogate_key_audit": reports.surrogate_key_audit,
+    "device_model_mix": reports.device_model_mix,
+    "geo_activity": reports.geo_activity,
+    "ip_device_fanout": reports.ip_device_fanout,
+    "shared_device_ids": reports.shared_device_ids,
+    "session_summary": reports.session_summary,
+    "page_transitions": reports.page_transitions,
+    "user_profile_changes": reports.user_profile_changes,
+    "daily_active_devices": reports.daily_active_devices,
+    "vip_share_daily": reports.vip_share_daily,
+    "channel_activity": reports.channel_activity,
+    "version_adoption_daily": reports.version_adoption_daily,
+    "section_click_share": reports.section_click_share,
+    "click_to_play_funnel": reports.click_to_play_funnel,
+    "category_daily_actions": reports.category_daily_actions,
+    "enrichment_coverage": reports.enrichment_coverage,
+    "late_day_corrections": reports.late_day_corrections,
+    "catalog_unwatched_videos": reports.catalog_unwatched_videos,
+    "views_by_video_attributes": reports.views_by_video_attributes,
+    "actor_popularity": reports.actor_popularity,
+    "topic_engagement_daily": reports.topic_engagement_daily,
+    "top_titles_daily": reports.top_titles_daily,
+    "play_conversion_by_title": reports.play_conversion_by_title,
+    "watch_time_by_title": reports.watch_time_by_title,
+    "approx_daily_visitors": reports.approx_daily_visitors,
+    "approx_watch_time_quantiles": reports.approx_watch_time_quantiles,
+    "heavy_hitter_titles": reports.heavy_hitter_titles,
+    "new_vs_returning_daily": reports.new_vs_returning_daily,
+    "dormant_users": reports.dormant_users,
+    "user_activity_streaks": reports.user_activity_streaks,
+    "retention_cohorts": reports.retention_cohorts,
+    "active_user_profiles": reports.active_user_profiles,
+    "distinct_concat_sql": reports.distinct_concat_sql,
+    "stored_counts_reconcile": reports.stored_counts_reconcile,
 }
 
 # Columns holding clock readings, which no reference can fix in advance.
