@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelpulse.plans import core, reports
+from reelpulse.plans import core, jobs, reports
 
 REPORTS = {
     "decode_events": core.decode_events,
@@ -58,6 +58,17 @@ REPORTS = {
     "active_user_profiles": reports.active_user_profiles,
     "distinct_concat_sql": reports.distinct_concat_sql,
     "stored_counts_reconcile": reports.stored_counts_reconcile,
+    "home_click_job": jobs.home_click_job,
+    "content_click_job": jobs.content_click_job,
+    "user_record_job": jobs.user_record_job,
+    "offset_ledger_job": jobs.offset_ledger_job,
+    "exact_home_clicks": jobs.exact_home_clicks,
+    "exact_content_clicks": jobs.exact_content_clicks,
+    "exact_user_records": jobs.exact_user_records,
+    "streaming_app_run": jobs.streaming_app_run,
+    "console_event_log": jobs.console_event_log,
+    "event_archive_write": jobs.event_archive_write,
+    "daily_counts_backfill": jobs.daily_counts_backfill,
 }
 
 # Columns holding clock readings, which no reference can fix in advance.
