@@ -72,4 +72,11 @@ REPORTS = {
 }
 
 # Columns holding clock readings, which no reference can fix in advance.
-UNFIXED_COLUMNS: dict[str, tuple[str, ...]] = {}
+_CLOCK = ("addtime", "uptime")
+UNFIXED_COLUMNS: dict[str, tuple[str, ...]] = {
+    "home_click_job": _CLOCK,
+    "content_click_job": _CLOCK,
+    "exact_home_clicks": _CLOCK,
+    "exact_content_clicks": _CLOCK,
+    "daily_counts_backfill": _CLOCK,
+}

@@ -160,7 +160,7 @@ home_daily AS (
   FROM home_kept GROUP BY date, cid
 ),
 content_kept AS (
-  SELECT date, uuid, nameId, coalesce(cid, 'null') AS cid, coalesce(name, 'null') AS name
+  SELECT batch_id, date, uuid, nameId, coalesce(cid, 'null') AS cid, coalesce(name, 'null') AS name
   FROM readable WHERE pkg = 'tv.app' AND nameId <> ''
 ),
 content_daily AS (
