@@ -76,20 +76,19 @@ def user_activity_streaks(events: DataFrame, stored_users: DataFrame) -> DataFra
     )
 
 
-def retention_cohorts(events: DataFrame, first_date=None, last_date=None, horizon: int = 30) -> DataFrame:
+def arrival_day_bounds(records: DataFrame) -> tuple[str, str]:
+    """First and last UTC arrival day (yyyyMMdd) of the records; one small aggregate."""
+    row = records.select(F.date_format(F.min("ts"), "yyyyMMdd").alias("a"),
+                         F.date_format(F.max("ts"), "yyyyMMdd").alias("b")).first()
+    return row["a"], row["b"]
+
+
+def retention_cohorts(events: DataFrame, first_date: str, last_date: str, horizon: int = 30) -> DataFrame:
     """Daily cohorts by first active day and how many were active again N days later.
 
-    ``first_date``/``last_date`` (yyyyMMdd) default to the first and last UTC
-    arrival day of the log.
+    ``first_date``/``last_date`` are inclusive yyyyMMdd bounds on the event day.
     """
-    if first_date is None:
-        first_date = events.select(F.date_format(F.min("ts"), "yyyyMMdd")).scalar()
-    else:
-        first_date = F.lit(first_date)
-    if last_date is None:
-        last_date = events.select(F.date_format(F.max("ts"), "yyyyMMdd")).scalar()
-    else:
-        last_date = F.lit(last_date)
+    first_date, last_date = F.lit(first_date), F.lit(last_date)
     days = _active_days(events).where((F.col("date") >= first_date) & (F.col("date") <= last_date))
     days = days.withColumn("_day", F.to_date(F.col("date"), "yyyyMMdd"))
     cohorts = days.groupBy("uuid").agg(F.min("_day").alias("_cohort"))

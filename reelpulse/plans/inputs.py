@@ -18,7 +18,8 @@ ARCHIVE_CLOCK_MS = 1_700_000_000_000
 
 def decoded_events(spark: SparkSession, root: str, keep_raw: bool = False) -> DataFrame:
     """``decode_events`` over the whole archive, keeping ``ts`` for time reports."""
-    return decode_events(sources.event_log(spark, root), keep_raw=keep_raw,
+    records = sources.tables.spread_for_cpu(sources.event_log(spark, root))
+    return decode_events(records, keep_raw=keep_raw,
                          passthrough=("topic", "partition", "offset", "batch_id", "ts"))
 
 
@@ -35,9 +36,16 @@ def topics(spark: SparkSession, root: str, check: bool = False) -> DataFrame:
 def enriched_events(spark: SparkSession, root: str, now: int | None = ARCHIVE_CLOCK_MS,
                     tz: str = "UTC", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                     keep_raw: bool = False) -> DataFrame:
-    """Every archived record decoded and enriched; corrupt rows kept and flagged."""
+    """Every archived record decoded and enriched; corrupt rows kept and flagged.
+
+    A catalogue has at most one row per feed line, so the feeds' row counts
+    (read from Parquet footers) bound the catalogue sizes for the broadcast
+    decision without an extra pass over the data.
+    """
     return enrich_events(decoded_events(spark, root, keep_raw=keep_raw), videos(spark, root),
-                         topics(spark, root), now=now, tz=tz, broadcast_rows=broadcast_rows)
+                         topics(spark, root), now=now, tz=tz, broadcast_rows=broadcast_rows,
+                         video_rows=sources.video_feed(spark, root).count(),
+                         topic_rows=sources.topic_feed(spark, root).count())
 
 
 def readable_events(spark: SparkSession, root: str, now: int | None = ARCHIVE_CLOCK_MS) -> DataFrame:

@@ -238,7 +238,13 @@ def user_activity_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_cohorts(spark: SparkSession, root: str, first_date: str | None = None,
                       last_date: str | None = None) -> DataFrame:
-    """Daily first-seen cohorts and their activity 0-29 days later."""
+    """Daily first-seen cohorts and their activity 0-29 days later.
+
+    The day range defaults to the first and last UTC arrival day of the log.
+    """
+    if first_date is None or last_date is None:
+        first, last = lifecycle.arrival_day_bounds(sources.event_log(spark, root))
+        first_date, last_date = first_date or first, last_date or last
     return lifecycle.retention_cohorts(enriched_events(spark, root), first_date, last_date)
 
 

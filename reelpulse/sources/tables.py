@@ -73,3 +73,17 @@ def feed_from_text(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer splits.
+
+    A file written as one row group is read by one task; the JSON decode that
+    follows is CPU-bound, so such an input is redistributed round-robin
+    before it. A large input already has more splits than cores and is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

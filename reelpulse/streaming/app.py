@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.operators.decode import decode_events
 from reelpulse.operators.enrich import enrich_events
+from reelpulse.sources.tables import spread_for_cpu
 from reelpulse.streaming.dimensions import DimensionCache
 from reelpulse.streaming.ledger import OffsetLedger
 from reelpulse.streaming.tasks import Task
@@ -20,7 +21,8 @@ class StreamingApp:
     """One streaming query over queue records running ``tasks`` per micro-batch.
 
     The records may carry the archived ``batch_id``; records straight from the
-    queue get the stream's own batch id. Each micro-batch is decoded and
+    queue get the stream's own batch id. ``keep_raw`` keeps the payload text in
+    the cached batch for tasks that need fields outside the typed decode. Each micro-batch is decoded and
     enriched once, persisted, given to every task in order, and only then is
     the offset ledger saved. A task error fails the batch and the query, so
     no batch is skipped; replays are absorbed by the tasks' per-batch commits.
@@ -28,7 +30,8 @@ class StreamingApp:
 
     def __init__(self, spark: SparkSession, records: DataFrame, dimensions: DimensionCache,
                  tasks: list[Task], checkpoint: str, ledger: OffsetLedger | None = None,
-                 now: int | None = None, tz: str = "UTC", trigger: dict | None = None):
+                 now: int | None = None, tz: str = "UTC", trigger: dict | None = None,
+                 keep_raw: bool = False):
         self.spark = spark
         self.records = records
         self.dimensions = dimensions
@@ -38,13 +41,14 @@ class StreamingApp:
         self.now = now
         self.tz = tz
         self.trigger = trigger or {"processingTime": "10 seconds"}
+        self.keep_raw = keep_raw
         self.batches_seen: list[int] = []
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         records = batch if "batch_id" in batch.columns else batch.withColumn("batch_id", F.lit(batch_id))
-        records = records.persist(StorageLevel.MEMORY_AND_DISK)
+        records = spread_for_cpu(records)
         videos, n_videos, topics, n_topics = self.dimensions.current()
-        decoded = decode_events(records, keep_raw=True, passthrough=_PASSTHROUGH)
+        decoded = decode_events(records, keep_raw=self.keep_raw, passthrough=_PASSTHROUGH)
         enriched = enrich_events(decoded, videos, topics, now=self.now, tz=self.tz,
                                  video_rows=n_videos, topic_rows=n_topics)
         enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
@@ -52,11 +56,12 @@ class StreamingApp:
             for task in self.tasks:
                 task.run(enriched, batch_id, self.now)
             if self.ledger is not None:
-                self.ledger.save(records, batch_id)
+                # Enrichment keeps every record, corrupt ones included, so the
+                # cached batch also gives the offset ranges.
+                self.ledger.save(enriched, batch_id)
             self.batches_seen.append(batch_id)
         finally:
             enriched.unpersist()
-            records.unpersist()
 
     def start(self, query_name: str | None = None) -> StreamingQuery:
         writer = (self.records.writeStream.foreachBatch(self.process)
