@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelpulse.plans import core, jobs, reports
+from reelpulse.plans import core, jobs, reports, streams
 
 REPORTS = {
     "decode_events": core.decode_events,
@@ -69,6 +69,10 @@ REPORTS = {
     "console_event_log": jobs.console_event_log,
     "event_archive_write": jobs.event_archive_write,
     "daily_counts_backfill": jobs.daily_counts_backfill,
+    "stream_dedup_payloads": streams.stream_dedup_payloads,
+    "stream_active_devices_sliding": streams.stream_active_devices_sliding,
+    "stream_session_windows": streams.stream_session_windows,
+    "stream_windowed_plays": streams.stream_windowed_plays,
 }
 
 # Columns holding clock readings, which no reference can fix in advance.
