@@ -75,7 +75,7 @@ REPORTS = {
     "stream_windowed_plays": streams.stream_windowed_plays,
 }
 
-# Columns holding clock readings, which no reference can fix in advance.
+# Columns holding wall-clock readings, which no fixed expected table can state.
 _CLOCK = ("addtime", "uptime")
 UNFIXED_COLUMNS: dict[str, tuple[str, ...]] = {
     "home_click_job": _CLOCK,

@@ -41,7 +41,7 @@ class StreamingApp:
         self.now = now
         self.tz = tz
         self.trigger = trigger or {"processingTime": "10 seconds"}
-        self.keep_raw = keep_raw
+        self.keep_raw = keep_raw or any(getattr(task, "needs_raw", False) for task in tasks)
         self.batches_seen: list[int] = []
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -38,6 +38,8 @@ class Task:
     """
 
     name = "task"
+    # Whether the task reads the raw payload text (``value``) of the batch.
+    needs_raw = False
 
     def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
         raise NotImplementedError
@@ -207,6 +209,7 @@ class ArchiveTask(Task):
     """
 
     name = "archive"
+    needs_raw = True
 
     def __init__(self, root: str, columns: tuple[str, ...] = ARCHIVE_COLUMNS):
         self.events_path = f"{root.rstrip('/')}/archive/events"
