@@ -31,6 +31,17 @@ def parse_payload(value: Column) -> Column:
     return F.from_json(value, PAYLOAD_TEXT_SCHEMA, _JSON_OPTIONS)
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """``df`` plus the struct ``parsed`` as column ``name``, computed once per row.
+
+    The struct comes out of a one-row ``inline`` generator. Filters written
+    against the decoded fields then stay above the parse: without the
+    generator the optimizer would push them below it and inline the parse into
+    every predicate, parsing each payload several times.
+    """
+    return df.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def _typed(text: Column, kind: str) -> Column:
     if kind == "bigint":
         return lenient_bigint(text)
@@ -57,10 +68,7 @@ def decode_events(records: DataFrame, keep_raw: bool = False,
     ``value`` text is kept as well, so custom jobs can reach fields the typed
     decode does not carry.
     """
-    parsed = records.select(
-        *[F.col(c) for c in records.columns],
-        parse_payload(F.col("value")).alias("_payload"),
-    )
+    parsed = with_parsed(records, parse_payload(F.col("value")), "_payload")
     corrupt = corrupt_flag(F.col("value"), F.col("_payload"))
     flagged = parsed.withColumn("corrupt", corrupt)
     payload_cols = [
@@ -99,9 +107,8 @@ def malformed_events(records: DataFrame) -> DataFrame:
     Rows outside this output are exactly the ones ``decode_events`` keeps as
     readable; repeated records stay repeated.
     """
-    parsed = records.select(
-        "topic", "partition", "offset", "batch_id", "value",
-        parse_payload(F.col("value")).alias("_payload"))
+    parsed = with_parsed(records.select("topic", "partition", "offset", "batch_id", "value"),
+                         parse_payload(F.col("value")), "_payload")
     with_reason = parsed.withColumn("reason", malformed_reason(F.col("value"), F.col("_payload")))
     return with_reason.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "batch_id", "value", "reason")
