@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelpulse.functions import non_empty
 from reelpulse.operators.decode import decode_events
+from reelpulse.operators.sequences import gap_sessions, prefix_max_before
 from reelpulse.sources import fs
 from reelpulse.sources.tables import spread_for_cpu
 
@@ -147,8 +148,10 @@ class DeviceSessions:
 
     Batches store the readable events (one per queue position); the result
     collapses events of one device and instant, then cuts sessions where the
-    gap to the previous instant exceeds the limit. Late events land in their
-    session, since sessions are cut over all stored events.
+    gap to the previous instant exceeds the limit, hour by hour with the hour
+    boundaries stitched, so a busy device is not sorted in one task. Late
+    events land in their session, since sessions are cut over all stored
+    events.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS):
@@ -168,13 +171,8 @@ class DeviceSessions:
         events = self.slices.read().dropDuplicates(["topic", "partition", "offset"])
         instants = events.groupBy("uuid", "rectime").agg(
             F.count(F.lit(1)).alias("events"), F.count_if(F.col("play")).alias("plays"))
-        order = Window.partitionBy("uuid").orderBy("rectime")
-        marked = instants.withColumn("_prev", F.lag("rectime").over(order)).withColumn(
-            "_new", F.when(F.col("_prev").isNull() | (F.col("rectime") - F.col("_prev") > self.gap_ms), 1)
-            .otherwise(0))
-        numbered = marked.withColumn("_session", F.sum("_new").over(
-            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        sessions = numbered.groupBy("uuid", "_session").agg(
+        numbered = gap_sessions(instants, "uuid", "rectime", self.gap_ms)
+        sessions = numbered.groupBy("uuid", "session").agg(
             F.min("rectime").alias("_start"), F.max("rectime").alias("_end"),
             F.sum("events").cast("bigint").alias("events"), F.sum("plays").cast("bigint").alias("plays"))
         return sessions.select(
@@ -217,11 +215,11 @@ class WindowedPlays:
         try:
             before = self.maxima.read(before=batch_id).select(F.max("max_rectime")).scalar()
             per_batch = rows.groupBy("batch_id").agg(F.max("rectime").alias("_m"))
-            # One row per archived batch in this micro-batch: the running maximum
-            # of the earlier ones gives each batch its watermark.
-            earlier = F.max("_m").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
-            marks = per_batch.select("batch_id", F.greatest(earlier, before).alias("_seen"))
-            kept = rows.join(F.broadcast(marks), "batch_id").where(
+            # One row per archived batch in this micro-batch: the greatest client
+            # time of the earlier ones gives each batch its watermark.
+            marks = prefix_max_before(per_batch, "batch_id", "_m").select(
+                "batch_id", F.greatest(F.col("max_before"), before).alias("_seen"))
+            kept = rows.join(marks, "batch_id").where(
                 F.col("_seen").isNull() | (F.col("rectime") > F.col("_seen") - F.lit(self.delay_ms)))
             start = F.col("rectime") - F.pmod(F.col("rectime"), F.lit(self.window_ms))
             counts = kept.groupBy(start.alias("window_start"), "cid").agg(
