@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse import sources
+from reelpulse.operators.archive import LEDGER_BROADCAST_ROWS
 from reelpulse.operators.dimensions import topic_dim_load, video_dim_load
+from reelpulse.operators.joins import sized_broadcast
 from reelpulse.operators.enrich import ENRICHED_COLUMNS
 from reelpulse.operators.metrics import content_clicks
 from reelpulse.plans.inputs import ARCHIVE_CLOCK_MS, enriched_events
@@ -198,3 +200,72 @@ def daily_counts_backfill(spark: SparkSession, root: str, first_date: str | None
     table = f"{run_folder(spark, 'daily_counts_backfill')}/content_clicks"
     kept.unionByName(recomputed).write.partitionBy("date").parquet(table)
     return spark.read.schema(CONTENT_CLICKS_SCHEMA).parquet(table).select(*columns)
+
+
+def throttled_intake(spark: SparkSession, root: str, rate: int = 1_000, interval_seconds: int = 10) -> DataFrame:
+    """The micro-batches a throttled replay of the archive takes, per queue partition.
+
+    With ``rate`` records per second per partition and a batch every
+    ``interval_seconds``, a micro-batch takes at most ``rate * interval``
+    offsets of each partition, starting from the partition's first archived
+    offset; this is how an offset-capped queue source splits the backlog. Each
+    row gives a micro-batch's offset range and records for one partition, so
+    the cap and the coverage of the archive can be checked. Live streams get
+    the same cap from ``streaming.sources.queue_stream(partitions=...)``.
+    """
+    from reelpulse.streaming.sources import max_records_per_batch
+
+    per_batch = max_records_per_batch(1, rate, interval_seconds)
+    log = sources.event_log(spark, root)
+    # One row per queue partition: bounded by the partition count, measured anyway.
+    first = sized_broadcast(log.groupBy("topic", "partition").agg(F.min("offset").alias("_first")),
+                            LEDGER_BROADCAST_ROWS)
+    placed = log.join(first, ["topic", "partition"]).withColumn(
+        "micro_batch", F.floor((F.col("offset") - F.col("_first")) / F.lit(per_batch)).cast("bigint"))
+    return placed.groupBy("micro_batch", "topic", "partition").agg(
+        F.min("offset").alias("fromOffset"), (F.max("offset") + 1).alias("untilOffset"),
+        F.count(F.lit(1)).alias("records"), F.count_distinct("offset").alias("distinct_offsets"))
+
+
+def page_views_daily(enriched: DataFrame) -> DataFrame:
+    """Example custom job: daily views and visitors per page, keyed by the MD5 of date and page."""
+    from reelpulse.functions import composite_key, surrogate_id
+    from reelpulse.operators.merge import visitor_key
+
+    rows = enriched.where(~F.col("corrupt") & F.col("page").isNotNull())
+    return rows.groupBy("date", "page").agg(
+        F.count(F.lit(1)).alias("views"),
+        F.count_distinct(visitor_key(F.col("uuid"))).alias("visitors"),
+    ).select(surrogate_id(composite_key("date", "page")).alias("id"), "date", "page", "views", "visitors")
+
+
+def add_counts(state: DataFrame, delta: DataFrame) -> DataFrame:
+    """Merge rule of the example job: add views and visitors of matching ids."""
+    s, d = state.alias("s"), delta.alias("d")
+    joined = s.join(d, F.col("s.id") == F.col("d.id"), "full_outer")
+    pick = [F.coalesce(F.col(f"s.{c}"), F.col(f"d.{c}")).alias(c) for c in ("id", "date", "page")]
+    total = [(F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c)
+             for c in ("views", "visitors")]
+    return joined.select(*pick, *total)
+
+
+def custom_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the archive through a user-supplied job stored in its own keyed table.
+
+    The job here is ``page_views_daily`` with the additive rule
+    ``add_counts``; any ``DataFrame -> DataFrame`` transform with a schema, a
+    key and a merge rule plugs in the same way through ``CustomTask``.
+    """
+    from pyspark.sql import types as T
+
+    from reelpulse.streaming.tasks import CustomTask
+
+    schema = T.StructType([
+        T.StructField("id", T.StringType()), T.StructField("date", T.StringType()),
+        T.StructField("page", T.StringType()), T.StructField("views", T.LongType()),
+        T.StructField("visitors", T.LongType()),
+    ])
+    folder = run_folder(spark, "custom_job_run")
+    task = CustomTask(spark, folder, "page_views_daily", page_views_daily, schema, key="id", merge=add_counts)
+    replay_archive(spark, root, folder, [task], ledger=_ledger(spark, root, folder))
+    return task.read()

@@ -69,6 +69,8 @@ REPORTS = {
     "console_event_log": jobs.console_event_log,
     "event_archive_write": jobs.event_archive_write,
     "daily_counts_backfill": jobs.daily_counts_backfill,
+    "throttled_intake": jobs.throttled_intake,
+    "custom_job_run": jobs.custom_job_run,
     "stream_dedup_payloads": streams.stream_dedup_payloads,
     "stream_active_devices_sliding": streams.stream_active_devices_sliding,
     "stream_session_windows": streams.stream_session_windows,

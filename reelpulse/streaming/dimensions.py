@@ -32,6 +32,7 @@ class DimensionCache:
         self.refresh_seconds = refresh_seconds
         self._clock = clock
         self.loaded_at: float | None = None
+        self.attempted_at: float | None = None
         self.videos: DataFrame | None = None
         self.topics: DataFrame | None = None
         self.video_rows = 0
@@ -41,14 +42,19 @@ class DimensionCache:
 
     def _load(self):
         videos = require_keys(self._load_videos(), "video").persist(StorageLevel.MEMORY_AND_DISK)
-        topics = require_keys(self._load_topics(), "collection").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            topics = require_keys(self._load_topics(), "collection").persist(StorageLevel.MEMORY_AND_DISK)
+        except Exception:
+            videos.unpersist()
+            raise
         return videos, videos.count(), topics, topics.count()
 
     def current(self):
         """``(videos, video_rows, topics, topic_rows)`` for the next micro-batch."""
         now = self._clock()
-        due = self.loaded_at is None or now - self.loaded_at >= self.refresh_seconds
+        due = self.attempted_at is None or now - self.attempted_at >= self.refresh_seconds
         if due:
+            self.attempted_at = now
             try:
                 videos, n_v, topics, n_t = self._load()
             except Exception:
@@ -56,7 +62,6 @@ class DimensionCache:
                     raise
                 self.failures += 1
                 log.exception("catalogue reload failed; keeping the copy loaded at %s", self.loaded_at)
-                self.loaded_at = now
             else:
                 old = (self.videos, self.topics)
                 self.videos, self.video_rows, self.topics, self.topic_rows = videos, n_v, topics, n_t

@@ -249,3 +249,52 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("stream_batch", T.LongType()),
 ])
+
+
+CATALOGUE_AUDIT_SCHEMA = T.StructType([
+    T.StructField("stream_batch", T.LongType()),
+    T.StructField("catalogue_loaded_at", T.DoubleType()),
+    T.StructField("catalogue_loads", T.LongType()),
+    T.StructField("failed_reloads", T.LongType()),
+    T.StructField("video_rows", T.LongType()),
+    T.StructField("topic_rows", T.LongType()),
+    T.StructField("events", T.LongType()),
+    T.StructField("video_hits", T.LongType()),
+    T.StructField("topic_hits", T.LongType()),
+])
+
+
+class CatalogueAuditTask(Task):
+    """Records, per micro-batch, which catalogue copy enriched it and how many lookups hit.
+
+    Makes refreshes visible: a reload shows as a new load time, a failed
+    reload as an unchanged one with a higher failure count.
+    """
+
+    name = "catalogue_audit"
+
+    def __init__(self, spark: SparkSession, root: str, cache):
+        self.spark = spark
+        self.cache = cache
+        self.table = VersionedTable(spark, root, self.name, CATALOGUE_AUDIT_SCHEMA)
+        self.table.ensure()
+
+    def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
+        if self.table.is_committed(batch_id):
+            return
+        counts = enriched.agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("videoHit")).alias("video_hits"),
+            F.count_if(F.col("topicHit")).alias("topic_hits"))
+        row = counts.select(
+            F.lit(batch_id).cast("bigint").alias("stream_batch"),
+            F.lit(float(self.cache.loaded_at or 0.0)).alias("catalogue_loaded_at"),
+            F.lit(self.cache.reloads).cast("bigint").alias("catalogue_loads"),
+            F.lit(self.cache.failures).cast("bigint").alias("failed_reloads"),
+            F.lit(self.cache.video_rows).cast("bigint").alias("video_rows"),
+            F.lit(self.cache.topic_rows).cast("bigint").alias("topic_rows"),
+            "events", "video_hits", "topic_hits")
+        self.table.commit(batch_id, self.table.read(before=batch_id).unionByName(row))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
