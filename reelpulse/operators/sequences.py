@@ -62,3 +62,24 @@ def prefix_max_before(rows: DataFrame, order_col: str, value_col: str, block: in
     joined = scanned.join(earlier_blocks.select("_block", "_before_block"), "_block")
     return joined.withColumn("max_before", F.greatest("_before_block", "_before_in_block")).drop(
         "_block", "_before_block", "_before_in_block")
+
+
+def consecutive_pairs(rows: DataFrame, key: str, order_cols: list[str], value_col: str,
+                      time_col: str, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Every pair of consecutive values per ``key`` in ``order_cols`` order.
+
+    Returns ``key, prev, value``. Pairs inside an hour bucket come from a
+    window over (key, bucket); the pair across a boundary joins the last value
+    of a bucket with the first of the next non-empty bucket of the same key.
+    """
+    bucketed = rows.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_ms)))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
+    inner = bucketed.select(key, F.lag(value_col).over(in_bucket).alias("prev"),
+                            F.col(value_col).alias("value")).where(F.col("prev").isNotNull())
+    ends = bucketed.groupBy(key, "_bucket").agg(
+        F.min_by(value_col, F.struct(*order_cols)).alias("_first"),
+        F.max_by(value_col, F.struct(*order_cols)).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_bucket")
+    boundary = ends.select(key, F.lag("_last").over(across).alias("prev"), F.col("_first").alias("value")).where(
+        F.col("prev").isNotNull())
+    return inner.unionByName(boundary)

@@ -36,13 +36,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     It lives under the session's ``spark.checkpoint.dir``; only when that is
     unset (local runs) a scratch folder is created and registered instead.
     """
+    root = ensure_shared_checkpoint(spark)
+    return f"{root}/reelpulse-runs/{job}-{_uuid.uuid4().hex[:12]}"
+
+
+def ensure_shared_checkpoint(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registering a scratch one only when none is set."""
     try:
-        root = checkpoint_root(spark)
+        return checkpoint_root(spark)
     except RuntimeError:
-        scratch = tempfile.mkdtemp(prefix="reelpulse-")
-        spark.sparkContext.setCheckpointDir(scratch)
-        root = checkpoint_root(spark)
-    return f"{root}/reelpulse-runs/{job}-{_uuid.uuid4().hex[:12]}"
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelpulse-"))
+        return checkpoint_root(spark)
 
 
 def catalogue_cache(spark: SparkSession, root: str, refresh_seconds: float = 600) -> DimensionCache:

@@ -58,6 +58,7 @@ REPORTS = {
     "active_user_profiles": reports.active_user_profiles,
     "distinct_concat_sql": reports.distinct_concat_sql,
     "stored_counts_reconcile": reports.stored_counts_reconcile,
+    "video_rank": reports.video_rank,
     "home_click_job": jobs.home_click_job,
     "content_click_job": jobs.content_click_job,
     "user_record_job": jobs.user_record_job,

@@ -275,3 +275,12 @@ def stored_counts_reconcile(spark: SparkSession, root: str) -> DataFrame:
     recomputed = content_clicks(enriched_events(spark, root))
     return lifecycle.stored_counts_reconcile(sources.content_store(spark, root), recomputed)
 
+
+
+def video_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Videos ranked by the stationary score of the play-to-play graph (PageRank)."""
+    from reelpulse.operators.graph import pagerank, play_transitions
+    from reelpulse.plans.jobs import ensure_shared_checkpoint
+
+    ensure_shared_checkpoint(spark)
+    return pagerank(play_transitions(enriched_events(spark, root)))
