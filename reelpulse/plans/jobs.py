@@ -58,13 +58,13 @@ def catalogue_cache(spark: SparkSession, root: str, refresh_seconds: float = 600
 def replay_archive(spark: SparkSession, root: str, folder: str, tasks: list[Task],
                    ledger: OffsetLedger | None = None, now: int | None = ARCHIVE_CLOCK_MS,
                    max_files_per_trigger: int | None = None, archive_folder: str | None = None,
-                   file_glob: str = "event_log.parquet") -> StreamingApp:
+                   file_glob: str = "event_log.parquet", concurrent_tasks: bool = False) -> StreamingApp:
     """Stream the archived records through ``tasks`` until everything is processed."""
     records = archive_stream(spark, archive_folder or root, file_glob=file_glob,
                              max_files_per_trigger=max_files_per_trigger)
     cache = catalogue_cache(spark, root)
     app = StreamingApp(spark, records, cache, tasks, checkpoint=f"{folder}/checkpoint",
-                       ledger=ledger, now=now)
+                       ledger=ledger, now=now, concurrent_tasks=concurrent_tasks)
     try:
         app.run_available()
     finally:
@@ -133,9 +133,12 @@ def exact_user_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_app_run(spark: SparkSession, root: str) -> DataFrame:
-    """All tasks in one query: enrich once, feed every task in order, then save offsets.
+    """All tasks in one query: enrich each micro-batch once, feed every task, then save offsets.
 
-    Returns the ledger saved at the end, one row per queue partition.
+    The home, content, user and console tasks write separate tables, so they
+    run side by side on the cached batch; the offset ledger is saved only
+    after all of them have stored. Returns the ledger, one row per queue
+    partition.
     """
     folder = run_folder(spark, "streaming_app_run")
     tasks = [
@@ -145,7 +148,7 @@ def streaming_app_run(spark: SparkSession, root: str) -> DataFrame:
         ConsoleTask(folder, columns=ENRICHED_COLUMNS),
     ]
     ledger = _ledger(spark, root, folder)
-    replay_archive(spark, root, folder, tasks, ledger=ledger)
+    replay_archive(spark, root, folder, tasks, ledger=ledger, concurrent_tasks=True)
     return ledger.read()
 
 

@@ -31,7 +31,7 @@ class StreamingApp:
     def __init__(self, spark: SparkSession, records: DataFrame, dimensions: DimensionCache,
                  tasks: list[Task], checkpoint: str, ledger: OffsetLedger | None = None,
                  now: int | None = None, tz: str = "UTC", trigger: dict | None = None,
-                 keep_raw: bool = False):
+                 keep_raw: bool = False, concurrent_tasks: bool = False):
         self.spark = spark
         self.records = records
         self.dimensions = dimensions
@@ -42,6 +42,7 @@ class StreamingApp:
         self.tz = tz
         self.trigger = trigger or {"processingTime": "10 seconds"}
         self.keep_raw = keep_raw or any(getattr(task, "needs_raw", False) for task in tasks)
+        self.concurrent_tasks = concurrent_tasks
         self.batches_seen: list[int] = []
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -53,8 +54,7 @@ class StreamingApp:
                                  video_rows=n_videos, topic_rows=n_topics)
         enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for task in self.tasks:
-                task.run(enriched, batch_id, self.now)
+            self._run_tasks(enriched, batch_id)
             if self.ledger is not None:
                 # Enrichment keeps every record, corrupt ones included, so the
                 # cached batch also gives the offset ranges.
@@ -63,6 +63,26 @@ class StreamingApp:
         finally:
             enriched.unpersist()
 
+    def _run_tasks(self, enriched: DataFrame, batch_id: int) -> None:
+        """Run the tasks in order, or side by side when ``concurrent_tasks`` is set.
+
+        Tasks write separate tables and each skips a batch it has stored, so
+        running them concurrently changes neither the result nor the replay
+        guarantees; the ledger still waits for all of them, and the first
+        task error fails the batch.
+        """
+        if not self.concurrent_tasks or len(self.tasks) < 2:
+            for task in self.tasks:
+                task.run(enriched, batch_id, self.now)
+            return
+        from concurrent.futures import ThreadPoolExecutor
+
+        enriched.count()
+        with ThreadPoolExecutor(max_workers=len(self.tasks)) as pool:
+            futures = [pool.submit(task.run, enriched, batch_id, self.now) for task in self.tasks]
+            for future in futures:
+                future.result()
+
     def start(self, query_name: str | None = None) -> StreamingQuery:
         writer = (self.records.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", self.checkpoint)

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from reelpulse.operators.dimensions import require_keys
+from reelpulse.operators.dimensions import EmptyDimensionError
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +41,22 @@ class DimensionCache:
         self.failures = 0
 
     def _load(self):
-        videos = require_keys(self._load_videos(), "video").persist(StorageLevel.MEMORY_AND_DISK)
+        """Load, cache and count both catalogues; the count doubles as the emptiness check."""
+        loaded = []
         try:
-            topics = require_keys(self._load_topics(), "collection").persist(StorageLevel.MEMORY_AND_DISK)
+            for load, what in ((self._load_videos, "video"), (self._load_topics, "collection")):
+                frame = load().persist(StorageLevel.MEMORY_AND_DISK)
+                loaded.append(frame)
+                rows = frame.count()
+                if rows == 0:
+                    raise EmptyDimensionError(f"the {what} catalogue yielded no keys")
+                loaded.append(rows)
         except Exception:
-            videos.unpersist()
+            for frame in loaded:
+                if not isinstance(frame, int):
+                    frame.unpersist()
             raise
-        return videos, videos.count(), topics, topics.count()
+        return tuple(loaded)
 
     def current(self):
         """``(videos, video_rows, topics, topic_rows)`` for the next micro-batch."""
