@@ -146,10 +146,10 @@ def traffic_anomalies(records: DataFrame, days: int = 7, threshold: float = 3.0)
     """
     hourly = records.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour"), "topic").agg(
         F.count(F.lit(1)).alias("records"))
-    bounds = records.select(F.date_trunc("hour", F.col("ts")).alias("h"))
-    first_hour = bounds.select(F.min("h")).scalar()
-    last_hour = bounds.select(F.max("h")).scalar()
-    grid = records.select("topic").distinct().select(
+    # Bounds and topics come from the hourly counts, so the log is read once.
+    first_hour = hourly.select(F.min("hour")).scalar()
+    last_hour = hourly.select(F.max("hour")).scalar()
+    grid = hourly.select("topic").distinct().select(
         "topic", F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     dense = grid.join(hourly, ["hour", "topic"], "left").select(
         "hour", "topic", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"))
