@@ -116,3 +116,72 @@ class AppendOnlyPairs:
         cols = [f.name for f in self.schema.fields]
         rows.select(*cols).write.mode("overwrite").partitionBy("date").parquet(
             f"{self.path}/{_version_name(batch_id)}")
+
+
+class DayPartitionedTable:
+    """A keyed table partitioned by ``date`` where a batch rewrites only its days.
+
+    Batch ``b`` merges the stored rows of the days it touches (read with
+    partition pruning) into a staging folder under ``_batches/batch=b``, then
+    replaces those days in the table with Spark's dynamic partition
+    overwrite and marks the batch applied. A replay of ``b`` re-applies the
+    staged days instead of merging again, so counts are never added twice; a
+    crash between staging and applying is finished by the replay. The cost of a
+    batch follows the days it touches, not the size of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 day_col: str = "date"):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/{name}"
+        self.name = name
+        self.schema = schema
+        self.day_col = day_col
+        self.columns = [f.name for f in schema.fields]
+
+    def _batch_dir(self, batch_id: int) -> str:
+        return f"{self.path}/_batches/{_version_name(batch_id)}"
+
+    def ensure(self, seed: DataFrame | None = None) -> None:
+        """Create the table if absent, from ``seed`` rows or empty."""
+        if fs.exists(self.spark, f"{self.path}/_seeded"):
+            return
+        if seed is None:
+            seed = self.spark.createDataFrame([], self.schema)
+        (seed.select(*self.columns).write.mode("overwrite").partitionBy(self.day_col)
+         .parquet(self.path))
+        fs.write_marker(self.spark, f"{self.path}/_seeded")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+
+    def read_days(self, days: list) -> DataFrame:
+        """Stored rows of the given days; the literal day list prunes the other day folders."""
+        from pyspark.sql import functions as F
+
+        col = F.col(self.day_col)
+        known = [d for d in days if d is not None]
+        cond = col.isin(known) if known else F.lit(False)
+        if any(d is None for d in days):
+            cond = cond | col.isNull()
+        return self.read().where(cond)
+
+    def is_staged(self, batch_id: int) -> bool:
+        return fs.exists(self.spark, f"{self._batch_dir(batch_id)}/_SUCCESS")
+
+    def is_applied(self, batch_id: int) -> bool:
+        return fs.exists(self.spark, f"{self._batch_dir(batch_id)}/_APPLIED")
+
+    def is_committed(self, batch_id: int) -> bool:
+        return self.is_applied(batch_id)
+
+    def stage(self, batch_id: int, rows: DataFrame) -> None:
+        """Write the merged rows of the touched days for ``batch_id``."""
+        rows.select(*self.columns).write.mode("overwrite").parquet(self._batch_dir(batch_id))
+
+    def apply(self, batch_id: int) -> None:
+        """Replace the touched days with the staged rows, then mark the batch applied."""
+        staged = self.spark.read.schema(self.schema).parquet(self._batch_dir(batch_id))
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.day_col).parquet(self.path))
+        fs.write_marker(self.spark, f"{self._batch_dir(batch_id)}/_APPLIED")

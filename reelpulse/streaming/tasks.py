@@ -19,7 +19,7 @@ from reelpulse.operators import merge as merges
 from reelpulse.operators.metrics import content_clicks, content_event_filter, home_click_filter, home_clicks
 from reelpulse.operators.users import user_records
 from reelpulse.schemas import CONTENT_CLICKS_SCHEMA, HOME_CLICKS_SCHEMA, USER_RECORDS_SCHEMA
-from reelpulse.sources.store import AppendOnlyPairs, VersionedTable
+from reelpulse.sources.store import AppendOnlyPairs, DayPartitionedTable, VersionedTable
 
 ADDITIVE, EXACT = "additive", "exact"
 
@@ -61,7 +61,7 @@ class DailyCountsTask(Task):
         self.name = table_name or f"{kind}_clicks"
         schema = HOME_CLICKS_SCHEMA if kind == "home" else CONTENT_CLICKS_SCHEMA
         self.key_cols = ["date", "cid"] if kind == "home" else ["date", "cid", "name", "nameId"]
-        self.table = VersionedTable(spark, root, self.name, schema)
+        self.table = DayPartitionedTable(spark, root, self.name, schema)
         self.table.ensure(seed)
         self.pairs = AppendOnlyPairs(spark, root, f"{self.name}_visitors", PAIRS_SCHEMA) if mode == EXACT else None
 
@@ -83,35 +83,47 @@ class DailyCountsTask(Task):
                            merges.visitor_key(F.col("uuid")).alias("visitor"))
 
     def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
-        if self.mode == ADDITIVE:
-            if self.table.is_committed(batch_id):
-                return
-            delta = merges.sum_batches(self._per_batch(enriched), self.key_cols)
-            state = self.table.read(before=batch_id)
-            self.table.commit(batch_id, merges.merge_daily_counts(state, delta, self.key_cols))
+        if self.table.is_applied(batch_id):
             return
-        table_done, pairs_done = self.table.is_committed(batch_id), self.pairs.is_committed(batch_id)
-        if table_done and pairs_done:
+        if self.mode == ADDITIVE:
+            if not self.table.is_staged(batch_id):
+                delta = merges.sum_batches(self._per_batch(enriched), self.key_cols)
+                self._stage(batch_id, delta)
+            self.table.apply(batch_id)
             return
-        visits = self._visits(enriched)
-        days = visits.select("date").distinct()
-        seen = self.pairs.read(before=batch_id).join(days, "date", "left_semi")
-        new_pairs = (visits.select("id", "visitor", "date").distinct()
-                     .join(seen, ["id", "visitor", "date"], "left_anti")
-                     .persist(StorageLevel.MEMORY_AND_DISK))
+        staged, pairs_done = self.table.is_staged(batch_id), self.pairs.is_committed(batch_id)
+        if not (staged and pairs_done):
+            visits = self._visits(enriched)
+            days = visits.select("date").distinct()
+            seen = self.pairs.read(before=batch_id).join(days, "date", "left_semi")
+            new_pairs = (visits.select("id", "visitor", "date").distinct()
+                         .join(seen, ["id", "visitor", "date"], "left_anti")
+                         .persist(StorageLevel.MEMORY_AND_DISK))
+            try:
+                if not staged:
+                    amounts = visits.groupBy("id", *self.key_cols).agg(F.count(F.lit(1)).alias("amount"))
+                    new_uv = new_pairs.groupBy("id").agg(F.count(F.lit(1)).alias("uv"))
+                    delta = amounts.join(new_uv, "id", "left").select(
+                        "id", *self.key_cols, F.coalesce(F.col("uv"), F.lit(0)).cast("bigint").alias("uv"),
+                        F.col("amount").cast("bigint"))
+                    self._stage(batch_id, delta)
+                if not pairs_done:
+                    self.pairs.commit(batch_id, new_pairs)
+            finally:
+                new_pairs.unpersist()
+        self.table.apply(batch_id)
+
+    def _stage(self, batch_id: int, delta: DataFrame) -> None:
+        """Merge the batch into the stored rows of the days it touches and stage them."""
+        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if not table_done:
-                amounts = visits.groupBy("id", *self.key_cols).agg(F.count(F.lit(1)).alias("amount"))
-                new_uv = new_pairs.groupBy("id").agg(F.count(F.lit(1)).alias("uv"))
-                delta = amounts.join(new_uv, "id", "left").select(
-                    "id", *self.key_cols, F.coalesce(F.col("uv"), F.lit(0)).cast("bigint").alias("uv"),
-                    F.col("amount").cast("bigint"))
-                state = self.table.read(before=batch_id)
-                self.table.commit(batch_id, merges.merge_daily_counts(state, delta, self.key_cols))
-            if not pairs_done:
-                self.pairs.commit(batch_id, new_pairs)
+            # A micro-batch touches a handful of days (today and late ones), so
+            # the list is small; as literals they prune the stored day folders.
+            days = [row["date"] for row in delta.select("date").distinct().collect()]
+            state = self.table.read_days(days)
+            self.table.stage(batch_id, merges.merge_daily_counts(state, delta, self.key_cols))
         finally:
-            new_pairs.unpersist()
+            delta.unpersist()
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -56,3 +56,29 @@ def test_user_records_fold_matches_batch_by_batch(spark, scratch_dir):
     assert _rows(folded.read(), cols) == _rows(stepwise.read(), cols)
     u2 = {r["uuid"]: r for r in folded.read().collect()}["u2"]
     assert (u2["firstTime"], u2["lastTime"], u2["isVip"]) == (1571616005000, 1571529600000, True)
+
+
+def test_staged_but_unapplied_batch_is_finished_once(spark, scratch_dir):
+    events = _enriched(spark)
+    clean = DailyCountsTask(spark, f"{scratch_dir}/clean", "content", ADDITIVE)
+    clean.run(events, 0, NOW)
+    clean.run(events, 1, NOW)
+    crashed = DailyCountsTask(spark, f"{scratch_dir}/crashed", "content", ADDITIVE)
+    crashed.run(events, 0, NOW)
+    # Stage batch 1 without applying it, as if the job died in between.
+    from reelpulse.operators import merge as merges
+
+    crashed._stage(1, merges.sum_batches(crashed._per_batch(events), crashed.key_cols))
+    assert crashed.table.is_staged(1) and not crashed.table.is_applied(1)
+    crashed.run(events, 1, NOW)
+    crashed.run(events, 1, NOW)
+    cols = ["id", "uv", "amount"]
+    assert _rows(crashed.read(), cols) == _rows(clean.read(), cols)
+
+
+def test_stored_day_read_prunes_partitions(spark, scratch_dir):
+    events = _enriched(spark)
+    task = DailyCountsTask(spark, scratch_dir, "home", ADDITIVE)
+    task.run(events, 0, NOW)
+    plan = task.table.read_days(["20191021"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "20191021" in plan.split("PartitionFilters")[1][:200]
