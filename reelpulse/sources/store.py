@@ -30,14 +30,16 @@ def _version_name(batch_id: int) -> str:
 class VersionedTable:
     """A keyed table under ``<root>/<name>`` with one snapshot per batch id."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 marker: str = "_SUCCESS"):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}"
         self.name = name
         self.schema = schema
+        self.marker = marker
 
     def _complete(self, folder: str) -> bool:
-        return fs.exists(self.spark, f"{self.path}/{folder}/_SUCCESS")
+        return fs.exists(self.spark, f"{self.path}/{folder}/{self.marker}")
 
     def versions(self) -> list[int]:
         """Batch ids with a complete snapshot, ascending."""
@@ -58,6 +60,8 @@ class VersionedTable:
             seed = self.spark.createDataFrame([], self.schema)
         seed.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/{_SEED}")
+        if self.marker != "_SUCCESS":
+            fs.write_marker(self.spark, f"{self.path}/{_SEED}/{self.marker}")
 
     def is_committed(self, batch_id: int) -> bool:
         return self._complete(_version_name(batch_id))
@@ -78,10 +82,19 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
-        """Write the snapshot of ``batch_id``; an unfinished earlier attempt is replaced."""
+        """Write the snapshot of ``batch_id``; an unfinished earlier attempt is replaced.
+
+        With the default marker the snapshot counts as soon as Spark's write
+        succeeds; with a custom marker it counts only after ``publish``.
+        """
         rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/{_version_name(batch_id)}")
 
+    def publish(self, batch_id: int) -> None:
+        """Make a written snapshot count, for tables with a custom completion marker."""
+        if self.marker != "_SUCCESS":
+            fs.write_marker(self.spark, f"{self.path}/{_version_name(batch_id)}/{self.marker}")
+
 
 class AppendOnlyPairs:
     """Seen (key, visitor) pairs, appended per batch and never rewritten.

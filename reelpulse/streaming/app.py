@@ -56,30 +56,33 @@ class StreamingApp:
         try:
             self._run_tasks(enriched, batch_id)
             if self.ledger is not None:
-                # Enrichment keeps every record, corrupt ones included, so the
-                # cached batch also gives the offset ranges.
-                self.ledger.save(enriched, batch_id)
+                self.ledger.publish(batch_id)
             self.batches_seen.append(batch_id)
         finally:
             enriched.unpersist()
 
     def _run_tasks(self, enriched: DataFrame, batch_id: int) -> None:
-        """Run the tasks in order, or side by side when ``concurrent_tasks`` is set.
+        """Run the tasks and write the ledger snapshot; the caller publishes it after.
 
-        Tasks write separate tables and each skips a batch it has stored, so
-        running them concurrently changes neither the result nor the replay
-        guarantees; the ledger still waits for all of them, and the first
-        task error fails the batch.
+        Tasks run in order, or side by side when ``concurrent_tasks`` is set:
+        they write separate tables and each skips a batch it has stored, so
+        concurrency changes neither the result nor the replay guarantees. The
+        ledger snapshot (computed from the cached batch, which keeps every
+        record) is written alongside but only counts once published, after
+        every task has succeeded; the first task error fails the batch.
         """
-        if not self.concurrent_tasks or len(self.tasks) < 2:
-            for task in self.tasks:
-                task.run(enriched, batch_id, self.now)
+        steps = [lambda task=task: task.run(enriched, batch_id, self.now) for task in self.tasks]
+        if self.ledger is not None:
+            steps.append(lambda: self.ledger.stage(enriched, batch_id))
+        if not self.concurrent_tasks or len(steps) < 2:
+            for step in steps:
+                step()
             return
         from concurrent.futures import ThreadPoolExecutor
 
         enriched.count()
-        with ThreadPoolExecutor(max_workers=len(self.tasks)) as pool:
-            futures = [pool.submit(task.run, enriched, batch_id, self.now) for task in self.tasks]
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            futures = [pool.submit(step) for step in steps]
             for future in futures:
                 future.result()
 

@@ -31,28 +31,42 @@ def batch_ranges(records: DataFrame) -> DataFrame:
 
 
 class OffsetLedger:
-    """Saves partition ranges after all tasks of a batch have stored their rows."""
+    """Saves partition ranges after all tasks of a batch have stored their rows.
+
+    A batch's snapshot may be written while the tasks run (``stage``) but it
+    only counts once ``publish`` marks it, which happens after every task has
+    stored; ``save`` does both in order.
+    """
 
     name = "offsets"
+    marker = "_PUBLISHED"
 
     def __init__(self, table: VersionedTable):
         self.table = table
 
     @classmethod
     def create(cls, spark, root: str, seed: DataFrame | None = None) -> "OffsetLedger":
-        table = VersionedTable(spark, root, cls.name, OFFSETS_SCHEMA)
+        table = VersionedTable(spark, root, cls.name, OFFSETS_SCHEMA, marker=cls.marker)
         if seed is not None:
             seed = seed.select("id", "topic", F.col("partition").cast("bigint").alias("partition"),
                                "fromOffset", "untilOffset")
         table.ensure(seed)
         return cls(table)
 
-    def save(self, records: DataFrame, batch_id: int) -> None:
+    def stage(self, records: DataFrame, batch_id: int) -> None:
+        """Write the batch's ledger snapshot without making it count yet."""
         if self.table.is_committed(batch_id):
             return
         merged = merge_ledger(self.table.read(before=batch_id), batch_ranges(records))
         self.table.commit(batch_id, merged)
 
+    def publish(self, batch_id: int) -> None:
+        self.table.publish(batch_id)
+
+    def save(self, records: DataFrame, batch_id: int) -> None:
+        self.stage(records, batch_id)
+        self.publish(batch_id)
+
     def read(self) -> DataFrame:
         return self.table.read()
 
