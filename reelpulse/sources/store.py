@@ -161,8 +161,8 @@ class DayPartitionedTable:
             return
         if seed is None:
             seed = self.spark.createDataFrame([], self.schema)
-        (seed.select(*self.columns).write.mode("overwrite").partitionBy(self.day_col)
-         .parquet(self.path))
+        (seed.select(*self.columns).repartition(self.day_col).write.mode("overwrite")
+         .partitionBy(self.day_col).parquet(self.path))
         fs.write_marker(self.spark, f"{self.path}/_seeded")
 
     def read(self) -> DataFrame:
@@ -195,6 +195,7 @@ class DayPartitionedTable:
     def apply(self, batch_id: int) -> None:
         """Replace the touched days with the staged rows, then mark the batch applied."""
         staged = self.spark.read.schema(self.schema).parquet(self._batch_dir(batch_id))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rows of one day go to one writer, so each day folder gets one file.
+        (staged.repartition(self.day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.day_col).parquet(self.path))
         fs.write_marker(self.spark, f"{self._batch_dir(batch_id)}/_APPLIED")
