@@ -14,6 +14,10 @@ from reelpulse.functions.scalars import (
     now_millis,
     path_segments,
     surrogate_id,
+    utc_day,
+    utc_day_text,
+    utc_hour,
+    utc_hour_of_day,
 )
 from reelpulse.functions.sql import register_sql_functions
 
@@ -31,5 +35,9 @@ __all__ = [
     "now_millis",
     "path_segments",
     "surrogate_id",
+    "utc_day",
+    "utc_day_text",
+    "utc_hour",
+    "utc_hour_of_day",
     "register_sql_functions",
 ]

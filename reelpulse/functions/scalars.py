@@ -123,3 +123,28 @@ def encode_events(df, exclude: tuple[str, ...] = ()) -> Column:
     """Serialise each row to JSON text; NULL fields are left out."""
     cols = [c for c in df.columns if c not in exclude]
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
+
+
+_HOUR_MS = 3_600_000
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar day (DATE) of a timestamp, whatever the session time zone."""
+    ms = F.unix_millis(_col(ts))
+    return F.date_from_unix_date(F.floor(ms / F.lit(_DAY_MS)).cast("int"))
+
+
+def utc_day_text(ts) -> Column:
+    """The UTC day of a timestamp as ``yyyyMMdd``."""
+    return day_of_millis(F.unix_millis(_col(ts)))
+
+
+def utc_hour(ts) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    ms = F.unix_millis(_col(ts))
+    return F.timestamp_millis(ms - F.pmod(ms, F.lit(_HOUR_MS)))
+
+
+def utc_hour_of_day(ts) -> Column:
+    """The UTC hour of day (0-23) of a timestamp."""
+    return F.pmod(F.floor(F.unix_millis(_col(ts)) / F.lit(_HOUR_MS)), F.lit(24)).cast("int")

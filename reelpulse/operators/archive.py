@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.functions import non_empty, surrogate_id
+from reelpulse.functions import non_empty, surrogate_id, utc_day, utc_hour, utc_hour_of_day
 from reelpulse.operators.joins import sized_broadcast
 
 # A ledger row exists per queue partition, so it is sized by the partition
@@ -19,7 +19,7 @@ _MS_DAY = 86_400_000
 
 def hourly_traffic(decoded: DataFrame) -> DataFrame:
     """Arrivals per UTC hour and queue topic (decoded records with ``ts``)."""
-    return decoded.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour"), "topic").agg(
+    return decoded.groupBy(utc_hour("ts").alias("hour"), "topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(F.col("partition"), F.col("offset")).alias("distinct_records"),
         F.count_if(F.col("corrupt")).alias("corrupt"),
@@ -35,7 +35,7 @@ def _utc_day_of_millis(ms):
 def late_event_report(decoded: DataFrame) -> DataFrame:
     """Lateness bands between client time and arrival per arrival day and action."""
     rows = decoded.where(~F.col("corrupt") & F.col("rectime").isNotNull()).select(
-        F.to_date(F.col("ts")).alias("arrival_day"),
+        utc_day("ts").alias("arrival_day"),
         "kafkaTopic",
         (F.unix_millis(F.col("ts")) - F.col("rectime")).alias("lateness"),
         _utc_day_of_millis(F.col("rectime")).alias("client_day"),
@@ -70,7 +70,7 @@ def offset_gap_check(records: DataFrame) -> DataFrame:
 def duplicate_delivery_report(records: DataFrame) -> DataFrame:
     """Per topic and UTC day: records archived twice and payloads re-sent."""
     position = F.struct("partition", "offset")
-    return records.groupBy("topic", F.to_date(F.col("ts")).alias("day")).agg(
+    return records.groupBy("topic", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(position).alias("_positions"),
         F.count_distinct(F.when(F.col("value").isNotNull(), position)).alias("_valued"),
@@ -144,7 +144,7 @@ def traffic_anomalies(records: DataFrame, days: int = 7, threshold: float = 3.0)
     last hour of the log; each hour is compared with the same hour of day on
     the ``days`` previous days (population mean and deviation).
     """
-    hourly = records.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour"), "topic").agg(
+    hourly = records.groupBy(utc_hour("ts").alias("hour"), "topic").agg(
         F.count(F.lit(1)).alias("records"))
     # Bounds and topics come from the hourly counts, so the log is read once.
     first_hour = hourly.select(F.min("hour")).scalar()
@@ -153,7 +153,7 @@ def traffic_anomalies(records: DataFrame, days: int = 7, threshold: float = 3.0)
         "topic", F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     dense = grid.join(hourly, ["hour", "topic"], "left").select(
         "hour", "topic", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"))
-    w = (Window.partitionBy("topic", F.hour("hour")).orderBy("hour").rowsBetween(-days, -1))
+    w = (Window.partitionBy("topic", utc_hour_of_day("hour")).orderBy("hour").rowsBetween(-days, -1))
     scored = dense.select(
         "hour", "topic", "records",
         F.count(F.lit(1)).over(w).alias("_n"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.functions import non_empty
+from reelpulse.functions import non_empty, utc_day
 
 
 def _device(col="uuid"):
@@ -46,7 +46,7 @@ def shared_device_ids(events: DataFrame, min_ips: int = 20, min_models: int = 3,
                       min_channels: int = 3) -> DataFrame:
     """Device ids that look like many devices on one UTC day."""
     grouped = events.where(~F.col("corrupt") & non_empty(F.col("uuid"))).groupBy(
-        "uuid", F.to_date(F.col("ts")).alias("day")).agg(
+        "uuid", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("ip").alias("ips"),
         F.count_distinct("bdModel").alias("models"),

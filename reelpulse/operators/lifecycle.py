@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.functions import distinct_concat, non_empty
+from reelpulse.functions import distinct_concat, non_empty, utc_day_text
 from reelpulse.schemas import USER_ACTIONS
 
 _DAY_MS = 86_400_000
@@ -78,8 +78,7 @@ def user_activity_streaks(events: DataFrame, stored_users: DataFrame) -> DataFra
 
 def arrival_day_bounds(records: DataFrame) -> tuple[str, str]:
     """First and last UTC arrival day (yyyyMMdd) of the records; one small aggregate."""
-    row = records.select(F.date_format(F.min("ts"), "yyyyMMdd").alias("a"),
-                         F.date_format(F.max("ts"), "yyyyMMdd").alias("b")).first()
+    row = records.select(utc_day_text(F.min("ts")).alias("a"), utc_day_text(F.max("ts")).alias("b")).first()
     return row["a"], row["b"]
 
 

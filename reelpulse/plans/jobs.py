@@ -193,11 +193,11 @@ def daily_counts_backfill(spark: SparkSession, root: str, first_date: str | None
     partitioned by ``date`` and returned; running it twice gives the same rows
     apart from the times.
     """
-    from reelpulse.functions import now_millis
+    from reelpulse.functions import now_millis, utc_day_text
 
     log = sources.event_log(spark, root)
-    first = F.lit(first_date) if first_date else log.select(F.date_format(F.min("ts"), "yyyyMMdd")).scalar()
-    last = F.lit(last_date) if last_date else log.select(F.date_format(F.max("ts"), "yyyyMMdd")).scalar()
+    first = F.lit(first_date) if first_date else log.select(utc_day_text(F.min("ts"))).scalar()
+    last = F.lit(last_date) if last_date else log.select(utc_day_text(F.max("ts"))).scalar()
     in_range = (F.col("date") >= first) & (F.col("date") <= last)
     clock = now_millis(now)
     columns = [f.name for f in CONTENT_CLICKS_SCHEMA.fields]

@@ -73,3 +73,17 @@ def test_lenient_bigint(spark, text, expected):
     ("true", True), ("1", True), ("false", False), ("0", False), ("tru", None), ("x", None), (None, None)])
 def test_lenient_boolean(spark, text, expected):
     assert _one(spark, lenient_boolean(F.col("t")), [(text,)], "t string") == [expected]
+
+
+def test_utc_helpers_ignore_session_zone(spark):
+    from reelpulse.functions import utc_day, utc_day_text, utc_hour, utc_hour_of_day
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        row = spark.sql("SELECT timestamp_millis(1571673599000L) AS ts").select(
+            utc_day("ts").cast("string").alias("d"), utc_day_text("ts").alias("t"),
+            F.unix_millis(utc_hour("ts")).alias("h"), utc_hour_of_day("ts").alias("hd")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (row["d"], row["t"], row["h"], row["hd"]) == ("2019-10-21", "20191021", 1571670000000, 15)
