@@ -90,16 +90,20 @@ def fold_user_batches(batch_records: DataFrame) -> DataFrame:
 
     The first batch gives the inserted row, the last batch the ``lastTime``
     and VIP flag, counters are summed and days united, exactly as applying the
-    batches one after another in ascending order would.
+    batches one after another in ascending order would. Days are united as a
+    set of (id, day) pairs, deduplicated on the map side, so a device seen in
+    every batch holds at most one entry per calendar day.
     """
     record = F.struct(*[F.col(c) for c in _USER_COLUMNS if c != "id"])
-    return batch_records.groupBy("id").agg(
+    folded = batch_records.groupBy("id").agg(
         F.min_by(record, F.col("batch_id")).alias("first"),
         F.max_by(F.struct("lastTime", "isVip"), F.col("batch_id")).alias("last"),
         *[F.sum(c).cast("bigint").alias(c) for c in _COUNTERS],
-        F.array_distinct(F.flatten(F.collect_list(
-            F.split(F.coalesce(F.col("activeDates"), F.lit("")), ",", -1)))).alias("days"),
     )
+    days = (batch_records.select("id", F.explode(F.split(F.coalesce(F.col("activeDates"), F.lit("")), ",", -1))
+                                 .alias("day"))
+            .where(F.col("day") != F.lit("")).groupBy("id").agg(F.collect_set("day").alias("days")))
+    return folded.join(days, "id", "left")
 
 
 def merge_user_records(state: DataFrame, folded: DataFrame) -> DataFrame:
