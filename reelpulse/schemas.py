@@ -107,3 +107,20 @@ EVENT_LOG_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
 ])
+
+FEED_SCHEMA = T.StructType([
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
+# Stored layouts of the project's tables; reading with them skips schema
+# inference (a footer-reading job per read).
+TABLE_SCHEMAS = {
+    "event_log": EVENT_LOG_SCHEMA,
+    "video_feed": FEED_SCHEMA,
+    "topic_feed": FEED_SCHEMA,
+    "offset_ledger": OFFSETS_SCHEMA,
+    "user_store": USER_RECORDS_SCHEMA,
+    "home_store": HOME_CLICKS_SCHEMA,
+    "content_store": CONTENT_CLICKS_SCHEMA,
+}

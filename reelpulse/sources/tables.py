@@ -25,8 +25,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, infer_schema: bool = False) -> DataFrame:
+    """Read ``<root>/<name>.parquet``, with the table's known layout unless ``infer_schema``."""
+    from reelpulse.schemas import TABLE_SCHEMAS
+
+    schema = None if infer_schema else TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def event_log(spark: SparkSession, root: str) -> DataFrame:
