@@ -58,8 +58,13 @@ def catalogue_cache(spark: SparkSession, root: str, refresh_seconds: float = 600
 def replay_archive(spark: SparkSession, root: str, folder: str, tasks: list[Task],
                    ledger: OffsetLedger | None = None, now: int | None = ARCHIVE_CLOCK_MS,
                    max_files_per_trigger: int | None = None, archive_folder: str | None = None,
-                   file_glob: str = "event_log.parquet", concurrent_tasks: bool = False) -> StreamingApp:
-    """Stream the archived records through ``tasks`` until everything is processed."""
+                   file_glob: str = "event_log.parquet", concurrent_tasks: bool = True) -> StreamingApp:
+    """Stream the archived records through ``tasks`` until everything is processed.
+
+    Tasks and the ledger snapshot run side by side on each cached micro-batch
+    unless ``concurrent_tasks`` is off; the ledger is published after all
+    tasks have stored either way.
+    """
     records = archive_stream(spark, archive_folder or root, file_glob=file_glob,
                              max_files_per_trigger=max_files_per_trigger)
     cache = catalogue_cache(spark, root)
@@ -148,7 +153,7 @@ def streaming_app_run(spark: SparkSession, root: str) -> DataFrame:
         ConsoleTask(folder, columns=ENRICHED_COLUMNS),
     ]
     ledger = _ledger(spark, root, folder)
-    replay_archive(spark, root, folder, tasks, ledger=ledger, concurrent_tasks=True)
+    replay_archive(spark, root, folder, tasks, ledger=ledger)
     return ledger.read()
 
 
