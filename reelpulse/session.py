@@ -8,6 +8,11 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Input splits and post-shuffle partitions sized for large archives: a
+    # 100 TB scan becomes about 400,000 tasks, and adaptive execution merges
+    # small shuffle partitions up to 128 MB and splits skewed ones.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
