@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelpulse.session import checkpoint_root
 
 ROWS_PER_BUCKET = 50_000
+GROUP_BYTES = 8_000_000
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,3 +63,17 @@ def ranked(df: DataFrame, key: Column, place: Column, ties: list[Column], bucket
     if total:
         out = out.withColumn(total, F.col("_all"))
     return out.drop("_key", "_bucket", "_key2", "_bucket2", "_before", "_all", "_in", "_rows")
+
+
+def in_groups(docs: DataFrame, text: str = "text", group_bytes: int = GROUP_BYTES) -> tuple[DataFrame, int]:
+    """Add ``_group`` and return the number of groups too. It spreads the rows over groups of about ``group_bytes`` of text.
+
+    A group is a unit of work that asks for the corpus statistics of its own
+    texts only. Its number depends on the row's values alone, so that a task run
+    again gets the same rows.
+    """
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    groups = max(1, -(-total // group_bytes))
+    values = [F.col(f"`{name}`") for name in docs.columns if name != text]
+    place = F.pmod(F.xxhash64(*values, F.length(text)), F.lit(groups)).cast("int")
+    return docs.withColumn("_group", place), groups
