@@ -83,9 +83,9 @@ def replied(replies: pa.Table) -> np.ndarray:
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first: int = FIRST_WORDS) -> DataFrame:
     """Drop every word covered by a run of ``window`` words that also starts elsewhere in the corpus.
 
-    Returns the rows and columns of ``docs`` with what is left of ``text``, its
-    words joined by single spaces, and adds ``n_words`` and ``n_removed``. All
-    occurrences go, the first one too, in whichever document they are; runs are
+    Returns the rows and columns of ``docs`` with what is left of ``text``, and adds
+    ``n_words`` and ``n_removed``. Texts that lose words have the others joined by
+    single spaces; the rest stays as it is. All occurrences go, the first one too, in whichever document they are; runs are
     judged on the texts as given.
 
     Works up by levels. Runs of ``first`` words that stand at one place only
@@ -96,7 +96,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first: int = FIR
     No bucket gets a hash more than once from a group, however common it is.
 
     A null text has no words and stays null; texts shorter than a window stay
-    whole, apart from their white space. An empty table gives an empty result.
+    whole. An empty table gives an empty result.
     Columns of ``docs`` named like the added ones are replaced.
     """
     docs = docs.drop("_group", "n_words", "n_removed")
@@ -182,7 +182,7 @@ def _kept(grouped: DataFrame, replies: DataFrame, window: int, docs: DataFrame)
                 own, mask = text.split(), stays[a:b]
                 counts.append(len(own))
                 removed.append(len(own) - int(mask.sum()))
-                kept.append(b" ".join(own if mask.all() else [own[at] for at in np.flatnonzero(mask)]).decode())
+                kept.append((text if mask.all() else b" ".join(own[at] for at in np.flatnonzero(mask))).decode())
         nulls = rows.column("text").is_null().to_pylist()
         text = pa.array([None if null else text for null, text in zip(nulls, kept)], pa.string())
         out = rows.drop_columns(["_group"])
@@ -198,5 +198,6 @@ def _kept(grouped: DataFrame, replies: DataFrame, window: int, docs: DataFrame)
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 35 words that stand elsewhere too."""
     docs = remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", "n_words", "n_removed",
-                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+    spaced = F.translate(F.coalesce("text", F.lit("")), "\t\n\x0b\f\r", " " * 5)
+    single = F.trim(F.regexp_replace(spaced, " {2,}", " "))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2(single.cast("binary"), 256).alias("kept_sha256"))
