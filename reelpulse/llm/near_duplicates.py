@@ -143,7 +143,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     values are candidates; there are as many bands as the target recall needs.
     In each band's bucket the members are compared with three of them on their
     full n-gram sets. Members that none of those classes took in go on to the
-    next round, among themselves, until no bucket has any.
+    next round, among themselves, until none are left or a whole round joins no
+    two classes any more.
 
     Texts without words (null ones too) are equal to those of the same bytes
     only. An empty table gives an empty result.
@@ -159,10 +160,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     members = stored(members.join(shared, "key", "left_semi"), "buckets")
     needed = members.select("doc_id").distinct()
     grams = stored(gram_arrays(docs.join(needed, "doc_id", "left_semi"), size), "grams")
-    links, left = None, members
+    links = classes = None
+    left = members
     while not left.isEmpty():
-        found = similar(bucket_pairs(left), grams, similarity)
-        links = stored(found if links is None else links.union(found).distinct(), "similar")
+        found = stored(similar(bucket_pairs(left), grams, similarity), "similar")
+        if classes is not None and joining(found, classes).isEmpty():
+            links = links.union(found).distinct()
+            break
+        links = found if links is None else stored(links.union(found).distinct(), "similar")
         classes = connected(links)
         left = stored(unsettled(left, classes), "left")
     out = signed.select("doc_id", "digest").join(texts, "digest").select("doc_id", "text_id")
@@ -186,6 +191,14 @@ def similar(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(shared >= similarity * union).select("a", "b")
 
 
+def joining(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between two classes; an id without a class is one of its own."""
+    for end in ("a", "b"):
+        own = classes.select(F.col("doc_id").alias(f"id_{end}"), F.col("class_id").alias(f"class_{end}"))
+        links = links.join(own, F.col(end) == F.col(f"id_{end}"), "left")
+    return links.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b"))
+
+
 def unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Members of buckets that hold more than three, whose class none of the last picks belongs to."""
     named = members.join(classes.withColumnRenamed("doc_id", "member"), F.col("doc_id") == F.col("member"), "left") \
