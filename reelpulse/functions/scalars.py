@@ -75,7 +75,7 @@ def distinct_concat(a, b) -> Column:
         F.nullif(merged, F.lit("")))
 
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def lenient_bigint(text) -> Column:

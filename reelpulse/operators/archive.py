@@ -37,7 +37,9 @@ def late_event_report(decoded: DataFrame) -> DataFrame:
     rows = decoded.where(~F.col("corrupt") & F.col("rectime").isNotNull()).select(
         utc_day("ts").alias("arrival_day"),
         "kafkaTopic",
-        (F.unix_millis(F.col("ts")) - F.col("rectime")).alias("lateness"),
+        # a client time near the limits of bigint is still early or late, as far as bigint can tell
+        F.coalesce(F.try_subtract(F.unix_millis(F.col("ts")), F.col("rectime")),
+                   F.when(F.col("rectime") > 0, F.lit(-2**63)).otherwise(F.lit(2**63 - 1))).alias("lateness"),
         _utc_day_of_millis(F.col("rectime")).alias("client_day"),
     )
     late = F.col("lateness")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelpulse.functions import lenient_bigint, lenient_boolean
-from reelpulse.schemas import PAYLOAD_COLUMNS, PAYLOAD_FIELDS, RECORD_COLUMNS
+from reelpulse.schemas import PAYLOAD_FIELDS, RECORD_COLUMNS
 
 _CORRUPT_FIELD = "_corrupt_record"
 
@@ -22,8 +22,9 @@ PAYLOAD_TEXT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name, _ in PAYLOAD_FIELDS]
     + [T.StructField(_CORRUPT_FIELD, T.StringType())]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT_FIELD}
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT_FIELD,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def parse_payload(value: Column) -> Column:
@@ -50,13 +51,21 @@ def _typed(text: Column, kind: str) -> Column:
     return text
 
 
+def is_one_json_value(value: Column) -> Column:
+    """True for the text of exactly one JSON value; text after it makes it false."""
+    # as an element of an array, one value makes it one longer, and anything else breaks it
+    length = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]")))
+    return length.eqNullSafe(F.lit(2))
+
+
 def corrupt_flag(value: Column, parsed: Column) -> Column:
     """True when the payload is unreadable or its ``rectime`` is not an integer."""
     rectime = parsed.getField("rectime")
     bad_rectime = rectime.isNotNull() & (
         ~rectime.rlike(_INTEGER_TEXT) | rectime.try_cast("bigint").isNull())
     return (value.isNull() | parsed.isNull()
-            | parsed.getField(_CORRUPT_FIELD).isNotNull() | bad_rectime)
+            | parsed.getField(_CORRUPT_FIELD).isNotNull() | bad_rectime
+            | ~is_one_json_value(value))
 
 
 def decode_events(records: DataFrame, keep_raw: bool = False,
@@ -80,24 +89,15 @@ def decode_events(records: DataFrame, keep_raw: bool = False,
     return flagged.select(*[F.col(c) for c in keep], *payload_cols, F.col("corrupt"), *raw)
 
 
-def decoded_columns(passthrough: tuple[str, ...] = RECORD_COLUMNS) -> list[str]:
-    return [*passthrough, *PAYLOAD_COLUMNS, "corrupt"]
-
-
 def malformed_reason(value: Column, parsed: Column) -> Column:
     """Why a payload is quarantined, or NULL for a readable record."""
     rectime = parsed.getField("rectime")
     bad_rectime = rectime.isNotNull() & (
         ~rectime.rlike(_INTEGER_TEXT) | rectime.try_cast("bigint").isNull())
-    # Wrapping the text as a field value tells valid non-object JSON (an array,
-    # a string, a number) apart from text that is not JSON at all.
-    is_valid_json = F.get_json_object(
-        F.concat(F.lit('{"v":'), value, F.lit("}")), "$.v").isNotNull()
     return (F.when(value.isNull() | (value == F.lit("null")), F.lit("null"))
             .when(value == F.lit(""), F.lit("empty"))
-            .when(parsed.isNull(), F.lit("bad_json"))
-            .when(parsed.getField(_CORRUPT_FIELD).isNotNull(),
-                  F.when(is_valid_json, F.lit("not_object")).otherwise(F.lit("bad_json")))
+            .when(~is_one_json_value(value) | F.try_parse_json(value).isNull(), F.lit("bad_json"))
+            .when(parsed.isNull() | parsed.getField(_CORRUPT_FIELD).isNotNull(), F.lit("not_object"))
             .when(bad_rectime, F.lit("bad_rectime")))
 
 

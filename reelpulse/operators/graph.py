@@ -86,6 +86,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             dangling = moved["dangling"]
             if moved["change"] < tolerance:
                 break
+        else:
+            if n:
+                raise RuntimeError(f"ranks still change after {max_iterations} steps")
     finally:
         edges.unpersist()
     return ranks.join(degrees.select("node", "in_weight"), "node").select(

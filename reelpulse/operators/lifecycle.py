@@ -116,15 +116,6 @@ def active_user_profiles(user_records: DataFrame, stored_users: DataFrame) -> Da
     return stored_users.join(active, "id", "left_semi")
 
 
-def merged_active_dates(user_records: DataFrame, stored_users: DataFrame) -> DataFrame:
-    """Stored and newly seen active days per device, merged with ``distinct_concat``."""
-    incoming = user_records.select("uuid", F.col("activeDates").alias("incoming"))
-    joined = stored_users.select("id", "uuid", F.col("activeDates").alias("stored")).join(incoming, "uuid")
-    return joined.select(
-        "id", "stored", "incoming",
-        distinct_concat(F.col("stored"), F.concat(F.lit(","), F.col("incoming"))).alias("merged"))
-
-
 def _either(name: str):
     return F.coalesce(F.col(f"s.{name}"), F.col(f"r.{name}")).alias(name)
 

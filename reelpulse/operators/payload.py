@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions import KEY_SEPARATOR, composite_key, surrogate_id
 from reelpulse.schemas import DECLARED_BIGINT_FIELDS, DECLARED_BOOLEAN_FIELDS, PAYLOAD_COLUMNS
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 _BOOLEAN_TEXTS = ("true", "false", "1", "0")
 
 
@@ -25,8 +25,13 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
     their text, nested values as JSON), exploded and aggregated; each task
     pre-aggregates its fields before the shuffle.
     """
-    fields = records.select(
-        F.explode(F.from_json(F.col("value"), "map<string,string>")).alias("field", "text"))
+    # an object that repeats a name counts it once, with its last value
+    entries = F.map_entries(F.from_json(F.col("value"), "map<string,string>"))
+    names = F.transform(entries, lambda entry: entry["key"])
+    last = F.filter(entries, lambda entry, at: ~F.array_contains(
+        F.slice(names, at + 2, F.greatest(F.size(names) - at - 1, F.lit(0))), entry["key"]))
+    once = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
+    fields = records.select(F.inline(once).alias("field", "text"))
     typed = fields.withColumn("declared_type", _declared_type(F.col("field")))
     text, kind = F.col("text"), F.col("declared_type")
     unreadable = text.isNotNull() & (

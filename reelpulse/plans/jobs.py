@@ -7,6 +7,7 @@ the session's checkpoint folder, and returns the resulting table.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid as _uuid
 
@@ -21,7 +22,7 @@ from reelpulse.operators.enrich import ENRICHED_COLUMNS
 from reelpulse.operators.metrics import content_clicks
 from reelpulse.plans.inputs import ARCHIVE_CLOCK_MS, enriched_events
 from reelpulse.schemas import CONTENT_CLICKS_SCHEMA
-from reelpulse.session import checkpoint_root
+from reelpulse.session import ensure_checkpoint_dir
 from reelpulse.streaming.app import StreamingApp
 from reelpulse.streaming.dimensions import DimensionCache
 from reelpulse.streaming.ledger import OffsetLedger
@@ -42,11 +43,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def ensure_shared_checkpoint(spark: SparkSession) -> str:
     """The session's checkpoint folder, registering a scratch one only when none is set."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelpulse-"))
-        return checkpoint_root(spark)
+    return ensure_checkpoint_dir(spark, os.path.join(tempfile.gettempdir(), f"reelpulse-{os.getpid()}"))
 
 
 def catalogue_cache(spark: SparkSession, root: str, refresh_seconds: float = 600) -> DimensionCache:

@@ -27,6 +27,13 @@ def _version_name(batch_id: int) -> str:
     return f"{_PREFIX}{batch_id:019d}"
 
 
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The highest batch number that the table at ``path`` has a folder for, or -1."""
+    folders = fs.child_dirs(spark, path) + fs.child_dirs(spark, f"{path}/_batches")
+    return max((int(name[len(_PREFIX):]) for name in folders
+                if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit()), default=-1)
+
+
 class VersionedTable:
     """A keyed table under ``<root>/<name>`` with one snapshot per batch id."""
 

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.operators.decode import decode_events
 from reelpulse.operators.enrich import enrich_events
+from reelpulse.sources import fs
+from reelpulse.sources.store import last_batch
 from reelpulse.sources.tables import spread_for_cpu
 from reelpulse.streaming.dimensions import DimensionCache
 from reelpulse.streaming.ledger import OffsetLedger
@@ -44,8 +46,29 @@ class StreamingApp:
         self.keep_raw = keep_raw or any(getattr(task, "needs_raw", False) for task in tasks)
         self.concurrent_tasks = concurrent_tasks
         self.batches_seen: list[int] = []
+        self.first_number: int | None = None
+
+    def _first_number(self) -> int:
+        """Number that the tables know this checkpoint's batch 0 by.
+
+        A stream counts its batches from 0 again with every new checkpoint, and
+        tables skip the numbers they have. So a new checkpoint goes on after the
+        highest number in any table, and keeps that start in its own folder.
+        """
+        kept = f"{self.checkpoint}/first-number"
+        known = fs.child_dirs(self.spark, kept)
+        if known:
+            return int(known[0])
+        stores = [part for owner in (*self.tasks, self.ledger) if owner is not None
+                  for part in vars(owner).values() if hasattr(part, "path")]
+        first = 1 + max((last_batch(self.spark, store.path) for store in stores), default=-1)
+        fs.write_marker(self.spark, f"{kept}/{first}/_SUCCESS")
+        return first
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.first_number is None:
+            self.first_number = self._first_number()
+        batch_id += self.first_number
         records = batch if "batch_id" in batch.columns else batch.withColumn("batch_id", F.lit(batch_id))
         records = spread_for_cpu(records)
         videos, n_videos, topics, n_topics = self.dimensions.current()

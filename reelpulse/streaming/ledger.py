@@ -71,15 +71,25 @@ class OffsetLedger:
         return self.table.read()
 
 
-def starting_offsets(ledger: DataFrame, topics: list[str] | None = None) -> str:
-    """``startingOffsets`` JSON for a queue source from saved ledger rows.
-
-    Only the ledger (one row per partition) is collected. Partitions without a
-    row start at the newest offset (-1), so the source must be given every
-    partition of the subscribed topics by the caller when that matters.
+def starting_offsets(ledger: DataFrame, topics: list[str] | None = None,
+                     partitions: dict[str, int] | None = None) -> str:
+    """``startingOffsets`` for a queue source from saved ledger rows.
+
+    Pass the subscribed ``topics`` to leave out others the ledger knows, and
+    ``partitions`` (topic: number of partitions) to list every partition, as the
+    source demands; those without a saved row start at the newest record (-1).
+    If nothing is saved the stream starts at ``latest``. Only the ledger, one
+    row per partition, is collected.
     """
+    topics = topics or (list(partitions) if partitions else None)
     rows = ledger if not topics else ledger.where(F.col("topic").isin(list(topics)))
-    spec: dict[str, dict[str, int]] = {}
+    saved: dict[str, dict[str, int]] = {}
     for row in rows.select("topic", "partition", "untilOffset").collect():
-        spec.setdefault(row["topic"], {})[str(int(row["partition"]))] = int(row["untilOffset"])
-    return json.dumps(spec)
+        saved.setdefault(row["topic"], {})[str(int(row["partition"]))] = int(row["untilOffset"])
+    if not saved:
+        return "latest"
+    for topic, count in (partitions or {}).items():
+        own = saved.setdefault(topic, {})
+        for partition in range(count):
+            own.setdefault(str(partition), -1)
+    return json.dumps(saved)

@@ -38,14 +38,14 @@ def queue_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
 
     ``starting_offsets`` is the JSON of a saved ledger (see
     ``streaming.ledger.starting_offsets``) or ``latest``; a checkpoint, once it
-    exists, takes precedence. With ``partitions`` the intake is capped at
+    exists, takes precedence. Records that expired before they were read stop the
+    query; pass ``failOnDataLoss`` in ``options`` to go on without them. With ``partitions`` the intake is capped at
     1,000 records per second per partition over a 10 s interval.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics))
-              .option("startingOffsets", starting_offsets or "latest")
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets or "latest"))
     if partitions:
         reader = reader.option("maxOffsetsPerTrigger", max_records_per_batch(partitions))
     for key, value in (options or {}).items():
