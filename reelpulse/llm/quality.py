@@ -18,6 +18,8 @@ SAMPLE_ROWS = 20_000
 WORD_BITS = 18
 #: standard errors by which a word's frequency must differ between the classes
 TELLING = 6.0
+#: words the classifier looks for, at most; the most telling ones are taken
+MOST_WORDS = 200
 SLICE_BYTES = 2_000_000
 TARGETS = ("quality", "toxic")
 
@@ -67,8 +69,9 @@ class TextClassifier(NamedTuple):
                               minlength=size) for side in (target, ~target)]
         both = (counts[0] + counts[1]) / len(target)
         error = np.sqrt(np.maximum(both * (1 - both), 1e-12) * (1 / yes + 1 / no))
-        words = np.flatnonzero((np.abs(counts[0] / yes - counts[1] / no) > TELLING * error)
-                               & (counts[0] + counts[1] >= 5))
+        telling = np.abs(counts[0] / yes - counts[1] / no) / error
+        words = np.flatnonzero((telling > TELLING) & (counts[0] + counts[1] >= 5))
+        words = np.sort(words[np.argsort(-telling[words], kind="stable")[:MOST_WORDS]])
         centre, spread = style.mean(axis=0), style.std(axis=0) + 1e-6
         inputs = np.hstack([np.ones((len(style), 1)), (style - centre) / spread, cls._present(words, own)])
         weights = np.zeros(inputs.shape[1])
