@@ -159,7 +159,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     shared = members.groupBy("key").count().where("count > 1").select("key")
     members = stored(members.join(shared, "key", "left_semi"), "buckets")
     needed = members.select("doc_id").distinct()
-    grams = stored(gram_arrays(docs.join(needed, "doc_id", "left_semi"), size), "grams")
+    # the candidates grow with the corpus, so they are never broadcast, however few
+    grams = stored(gram_arrays(docs.join(needed.hint("shuffle_merge"), "doc_id", "left_semi"), size), "grams")
     links = classes = None
     left = members
     while not left.isEmpty():
