@@ -69,13 +69,14 @@ def visitor_key(uuid: Column) -> Column:
     return F.struct(uuid.alias("uuid"))
 
 
-def merge_days(a: Column, b_days: Column) -> Column:
+def merge_days(a: Column, b_days: Column | None) -> Column:
     """Sorted distinct union of a comma-joined day list and an array of days.
 
     A NULL side counts as empty and an empty result is NULL.
     """
     stored = F.split(F.coalesce(a, F.lit("")), ",", -1)
-    merged = F.filter(F.concat(stored, F.coalesce(b_days, F.array().cast("array<string>"))),
+    empty = F.array().cast("array<string>")
+    merged = F.filter(F.concat(stored, empty if b_days is None else F.coalesce(b_days, empty)),
                       lambda x: x != F.lit(""))
     return F.nullif(F.array_join(F.array_sort(F.array_distinct(merged)), ","), F.lit(""))
 
@@ -128,12 +129,30 @@ def merge_user_records(state: DataFrame, folded: DataFrame) -> DataFrame:
     return joined.select(*[cols[c].alias(c) for c in _USER_COLUMNS])
 
 
+def combine_user_records(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """One record per device from two sets of records that know their events' positions.
+
+    The profile comes from the side with the earliest event and the latest VIP
+    flag from the side with the latest one, so batches may come in any order and
+    be cut anywhere. Each side has one row per id.
+    """
+    profile = [c for c in _USER_KEEP if c != "firstTime"] + ["isVip"]
+    both = state.unionByName(batch).groupBy("id").agg(
+        F.min_by(F.struct(*profile), "firstAt").alias("profile"),
+        F.max_by("latestVip", "lastAt").alias("latestVip"),
+        F.min("firstAt").alias("firstAt"), F.max("lastAt").alias("lastAt"),
+        F.min("firstTime").alias("firstTime"), F.max("lastTime").alias("lastTime"),
+        F.concat_ws(",", F.collect_list("activeDates")).alias("days"),
+        *[F.sum(c).cast("bigint").alias(c) for c in _COUNTERS])
+    return both.select("*", "profile.*", merge_days(F.col("days"), None).alias("activeDates")).drop("profile", "days")
+
+
 def merge_user_records_exact(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Order-independent merge of device records.
+    """Merge of stored device records with those of a whole log.
 
     For ids in both: counters added, ``firstTime``/``lastTime`` the least and
     greatest of all four times, days united, the profile from the side seen
-    first and the VIP flag of the batch's latest event (``latestVip``).
+    first and the VIP flag of the log's latest event (``latestVip``).
     Ids on one side only keep that side's row.
     """
     joined = _outer(state, batch)

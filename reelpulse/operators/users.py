@@ -45,7 +45,7 @@ def _order_key():
 
 
 def user_records(events: DataFrame, now: int | None = None, extra_keys: tuple[str, ...] = (),
-                 with_latest_vip: bool = False) -> DataFrame:
+                 with_positions: bool = False) -> DataFrame:
     """One record per device (and per ``extra_keys``, such as ``batch_id``).
 
     firstTime/lastTime are the least and greatest event time; click,
@@ -53,8 +53,9 @@ def user_records(events: DataFrame, now: int | None = None, extra_keys: tuple[st
     non-empty days sorted as text; the profile comes from the event with the
     least (t, topic, partition, offset), a missing text reading as ``null``
     (``verCode`` stays NULL) and a missing VIP flag as false. With
-    ``with_latest_vip`` the VIP flag of the latest event is added as
-    ``latestVip``.
+    ``with_positions`` the VIP flag of the latest event is added as
+    ``latestVip``, and the places of the earliest and latest event in that order
+    as ``firstAt`` and ``lastAt``.
     """
     active = user_activity(events, now=now)
     profile = F.struct(*[F.col(src).alias(dst) for dst, src in _PROFILE_SOURCES])
@@ -67,8 +68,9 @@ def user_records(events: DataFrame, now: int | None = None, extra_keys: tuple[st
         F.collect_set(F.when(non_empty(F.col("date")), F.col("date"))).alias("_days"),
         F.min_by(profile, _order_key()).alias("_p"),
     ]
-    if with_latest_vip:
-        aggs.append(F.max_by(F.col("isVip"), _order_key()).alias("_latestVip"))
+    if with_positions:
+        aggs += [F.max_by(F.col("isVip"), _order_key()).alias("_latestVip"),
+                 F.min(_order_key()).alias("firstAt"), F.max(_order_key()).alias("lastAt")]
     grouped = active.groupBy(*extra_keys, "uuid").agg(*aggs)
     cols = [
         *extra_keys,
@@ -82,6 +84,6 @@ def user_records(events: DataFrame, now: int | None = None, extra_keys: tuple[st
         F.nullif(F.array_join(F.array_sort(F.col("_days")), ","), F.lit("")).alias("activeDates"),
         "click", "movieClick", "moviePlay",
     ]
-    if with_latest_vip:
-        cols.append(F.coalesce(F.col("_latestVip"), F.lit(False)).alias("latestVip"))
+    if with_positions:
+        cols += [F.coalesce(F.col("_latestVip"), F.lit(False)).alias("latestVip"), "firstAt", "lastAt"]
     return grouped.select(*cols)

@@ -90,6 +90,21 @@ USER_RECORDS_SCHEMA = T.StructType([
     T.StructField("moviePlay", T.LongType()),
 ])
 
+# Place of an event in the order of a device's events.
+EVENT_PLACE = T.StructType([
+    T.StructField("t", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+])
+# Device records that can be combined in any order.
+PLACED_RECORDS_SCHEMA = T.StructType([
+    *USER_RECORDS_SCHEMA.fields,
+    T.StructField("latestVip", T.BooleanType()),
+    T.StructField("firstAt", EVENT_PLACE),
+    T.StructField("lastAt", EVENT_PLACE),
+])
+
 OFFSETS_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("topic", T.StringType()),

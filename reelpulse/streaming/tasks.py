@@ -18,7 +18,7 @@ from reelpulse.functions import composite_key, encode_events, surrogate_id
 from reelpulse.operators import merge as merges
 from reelpulse.operators.metrics import content_clicks, content_event_filter, home_click_filter, home_clicks
 from reelpulse.operators.users import user_records
-from reelpulse.schemas import CONTENT_CLICKS_SCHEMA, HOME_CLICKS_SCHEMA, USER_RECORDS_SCHEMA
+from reelpulse.schemas import CONTENT_CLICKS_SCHEMA, HOME_CLICKS_SCHEMA, PLACED_RECORDS_SCHEMA, USER_RECORDS_SCHEMA
 from reelpulse.sources.store import AppendOnlyPairs, DayPartitionedTable, VersionedTable
 
 ADDITIVE, EXACT = "additive", "exact"
@@ -133,9 +133,10 @@ class UserRecordsTask(Task):
     """Lifetime device records merged by per-column rules.
 
     ``additive`` follows the streaming rules (first batch's profile and
-    ``firstTime`` kept, last batch's ``lastTime`` and VIP flag); ``exact``
-    merges order-independently (least/greatest times, earliest profile,
-    latest VIP flag).
+    ``firstTime`` kept, last batch's ``lastTime`` and VIP flag). ``exact``
+    does not depend on batching (least/greatest times, earliest profile, latest
+    VIP flag): it gathers the records of the log in a table of their own, with
+    the positions they come from, and merges them with the seed when read.
     """
 
     def __init__(self, spark: SparkSession, root: str, mode: str = ADDITIVE, seed: DataFrame | None = None,
@@ -144,6 +145,10 @@ class UserRecordsTask(Task):
         self.name = table_name
         self.table = VersionedTable(spark, root, table_name, USER_RECORDS_SCHEMA)
         self.table.ensure(seed)
+        if mode == EXACT:
+            self.seed = self.table
+            self.table = VersionedTable(spark, root, f"{table_name}_log", PLACED_RECORDS_SCHEMA)
+            self.table.ensure()
 
     def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
         if self.table.is_committed(batch_id):
@@ -153,10 +158,12 @@ class UserRecordsTask(Task):
             per_batch = user_records(enriched, now=now, extra_keys=("batch_id",))
             merged = merges.merge_user_records(state, merges.fold_user_batches(per_batch))
         else:
-            merged = merges.merge_user_records_exact(state, user_records(enriched, now=now, with_latest_vip=True))
+            merged = merges.combine_user_records(state, user_records(enriched, now=now, with_positions=True))
         self.table.commit(batch_id, merged)
 
     def read(self) -> DataFrame:
+        if self.mode == EXACT:
+            return merges.merge_user_records_exact(self.seed.read(), self.table.read())
         return self.table.read()
 
 

@@ -25,6 +25,10 @@ _PREFIX = "batch="
 _PASSTHROUGH = ("topic", "partition", "offset", "batch_id", "ts")
 
 
+#: client times, in milliseconds, that can be shown as timestamps: years 1 to 9999, less a day
+SHOWN_TIMES = (-62_135_510_400_000, 253_402_214_399_999)
+
+
 class BatchSlices:
     """Per-batch output folders under one path; a batch counts once complete."""
 
@@ -151,7 +155,7 @@ class DeviceSessions:
     gap to the previous instant exceeds the limit, hour by hour with the hour
     boundaries stitched, so a busy device is not sorted in one task. Late
     events land in their session, since sessions are cut over all stored
-    events.
+    events. Client times that no timestamp can show count as missing.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS):
@@ -161,7 +165,8 @@ class DeviceSessions:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.slices.is_committed(batch_id):
             return
-        rows = _decoded(batch).where(~F.col("corrupt") & non_empty(F.col("uuid")) & F.col("rectime").isNotNull())
+        rows = _decoded(batch).where(
+            ~F.col("corrupt") & non_empty(F.col("uuid")) & F.col("rectime").between(*SHOWN_TIMES))
         self.slices.write(batch_id, rows.select(
             "topic", "partition", "offset", "uuid", "rectime",
             (F.col("kafkaTopic") == F.lit("movie_play")).alias("play")).dropDuplicates(
@@ -195,7 +200,8 @@ class WindowedPlays:
     The watermark of an archived batch is the greatest client time of the
     earlier batches minus ``delay_ms``; a row at or below it is dropped. Within
     a micro-batch the archived batches are ordered by ``batch_id``, so the
-    result equals processing them one at a time.
+    result equals processing them one at a time. Client times that no timestamp
+    can show count as missing and do not move the watermark.
     """
 
     def __init__(self, spark: SparkSession, root: str, enrich: Callable[[DataFrame], DataFrame],
@@ -210,7 +216,7 @@ class WindowedPlays:
             return
         rows = self.enrich(batch).where(
             ~F.col("corrupt") & (F.col("kafkaTopic") == F.lit("movie_play"))
-            & (F.col("pkg") == F.lit(self.package)) & F.col("rectime").isNotNull()
+            & (F.col("pkg") == F.lit(self.package)) & F.col("rectime").between(*SHOWN_TIMES)
         ).select("batch_id", "rectime", "cid").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             before = self.maxima.read(before=batch_id).select(F.max("max_rectime")).scalar()

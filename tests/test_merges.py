@@ -1,7 +1,9 @@
 """Replay safety and batching laws of the stored-table tasks, on made-up events."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from reelpulse.operators.users import user_records
 from reelpulse.streaming.tasks import ADDITIVE, EXACT, DailyCountsTask, UserRecordsTask
 
 from tests.test_golden import NOW, _enriched
@@ -58,6 +60,22 @@ def test_user_records_fold_matches_batch_by_batch(spark, scratch_dir):
     assert (u2["firstTime"], u2["lastTime"], u2["isVip"]) == (1571616005000, 1571529600000, True)
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_exact_user_records_do_not_depend_on_batching(spark, scratch_dir, stored):
+    events = _enriched(spark).withColumn("isVip", F.col("offset") % 2 == 0)
+    seed = None
+    if stored:
+        seed = user_records(events.where("batch_id = 0"), now=NOW).withColumn("isVip", F.lit(None).cast("boolean"))
+    found = []
+    for name, batches in {"whole": [(0, 1)], "split": [(0,), (1,)], "reversed": [(1,), (0,)]}.items():
+        task = UserRecordsTask(spark, f"{scratch_dir}/{name}", EXACT, seed=seed)
+        for number, batch in enumerate(batches):
+            for _ in range(2):  # a replay changes nothing
+                task.run(events.where(F.col("batch_id").isin(*batch)), number, NOW)
+        found.append(sorted(map(str, task.read().collect())))
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 def test_staged_but_unapplied_batch_is_finished_once(spark, scratch_dir):
     events = _enriched(spark)
     clean = DailyCountsTask(spark, f"{scratch_dir}/clean", "content", ADDITIVE)

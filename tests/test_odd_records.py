@@ -3,11 +3,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelpulse.operators.archive import late_event_report
 from reelpulse.operators.decode import decode_events, malformed_events
 from reelpulse.operators.payload import payload_field_profile
 from reelpulse.streaming.ledger import starting_offsets
+from reelpulse.streaming.windows import DeviceSessions, WindowedPlays
 
 COLUMNS = "topic string, partition int, offset bigint, batch_id bigint, value string, ts timestamp"
 REASONS = {
@@ -55,6 +57,19 @@ def test_client_times_at_the_limits_stay_in_their_band(spark):
     assert (row["early"], row["days"]) == (1, 1)
 
 
+def test_sessions_and_windows_leave_out_times_that_cannot_be_shown(spark, scratch_dir):
+    times = (2**63 - 1, -(2**63), 1_772_323_200_000)
+    events = [json.dumps({"kafkaTopic": "movie_play", "pkg": "tv.app", "uuid": "u", "rectime": time}) for time in times]
+    rows = records(spark, events)
+    sessions = DeviceSessions(spark, scratch_dir)
+    sessions.handle(rows, 0)
+    assert [(row["uuid"], row["events"]) for row in sessions.result().collect()] == [("u", 1)]
+    plays = WindowedPlays(spark, scratch_dir, lambda batch: decode_events(batch, passthrough=("batch_id",)).withColumn(
+        "cid", F.lit("1")))
+    plays.handle(rows, 0)
+    assert [(row["cid"], row["plays"]) for row in plays.result().collect()] == [("1", 1)]
+
+
 @pytest.mark.parametrize("saved,partitions,expected", [
     ([], {"click": 2}, "latest"),
     ([("legacy", 0, 5)], {"click": 2}, "latest"),
