@@ -106,7 +106,9 @@ def classifiers(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
                 yield pd.DataFrame({"quality": batch["quality"].iloc[part], "toxic": batch["toxic"].iloc[part],
                                     "style": list(style), "words": [one.astype(np.int32) for one in own]})
 
-    rows = docs.select("doc_id", "text").join(chosen.select("doc_id", "quality", "toxic"), "doc_id").mapInPandas(
+    # three numbers a row for at most sample_rows rows, so the texts stay where they are
+    chosen = F.broadcast(chosen.select("doc_id", "quality", "toxic"))
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").mapInPandas(
         describe, "quality int, toxic int, style array<double>, words array<int>").toArrow()
     if not rows.num_rows:
         return None
