@@ -19,6 +19,12 @@ SIMILARITY = 0.8
 RECALL = 0.995
 BAND_ROWS = 6
 SLICE_BYTES = 2_000_000
+#: bits that a sketch keeps of each MinHash value
+SKETCH_BITS = 2
+#: how many standard deviations a similar pair's sketches may differ by beyond what is expected
+SKETCH_DEVIATIONS = 4.0
+#: members of a bucket that one row of another class is compared with at a time
+BLOCK_MEMBERS = 2000
 
 
 def bands_for(similarity: float, recall: float, rows: int) -> int:
@@ -26,6 +32,23 @@ def bands_for(similarity: float, recall: float, rows: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
+def most_differing_bits(similarity: float, hashes: int) -> int:
+    """Bits by which the sketches of a pair of this similarity differ at most, but for one in 30,000.
+
+    Equal MinHash values agree in all bits, others in half of them.
+    """
+    apart = 1 - similarity
+    spread = hashes * apart * (similarity * SKETCH_BITS**2 + SKETCH_BITS) / 4
+    return math.ceil(hashes * SKETCH_BITS * apart / 2 + SKETCH_DEVIATIONS * math.sqrt(spread))
+
+
+def sketches_of(least: np.ndarray) -> np.ndarray:
+    """The lowest bits of each text's MinHash values (one row a text), as 64-bit words."""
+    bits = (least[:, :, None] >> np.arange(SKETCH_BITS, dtype=np.uint32)) & np.uint32(1)
+    packed = np.packbits(bits.reshape(len(least), math.prod(least.shape[1:]) * SKETCH_BITS).astype(bool), axis=1)
+    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.int64)
+
+
 def ngram_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """32-bit n-gram hashes of all texts in a row, and where each text's begin.
 
@@ -47,7 +70,7 @@ def ngram_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_hashes(docs: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
-    """``doc_id``, a digest of the text, and one hash for each band (none for texts without words)."""
+    """``doc_id``, a digest of the text, one hash for each band, and a sketch (both empty for texts without words)."""
     random = np.random.default_rng(11)
     factors = random.integers(1, 2**63, bands * rows, np.uint64) | np.uint64(1)
     shifts = random.integers(0, 2**63, bands * rows, np.uint64)
@@ -55,7 +78,7 @@ def band_hashes(docs: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(text or "").encode() for text in batch.column(2).to_pylist()]
-            out = []
+            out, sketches = [], []
             for part in slices([len(text) for text in texts], SLICE_BYTES):
                 grams, begins = ngram_sets(texts[part], size)
                 has = np.diff(begins) > 0
@@ -70,12 +93,15 @@ def band_hashes(docs: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
                                range(rows), np.zeros((len(least), bands), np.uint64)).view(np.int64)
                 found = iter(keyed.tolist())
                 out.extend(next(found) if one else [] for one in has)
+                drawn = iter(sketches_of(least).tolist())
+                sketches.extend(next(drawn) if one else [] for one in has)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(out, pa.list_(pa.int64()))],
-                ["doc_id", "digest", "bands"])
+                [batch.column(0), batch.column(1), pa.array(out, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "digest", "bands", "sketch"])
 
     return docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"), "text") \
-        .mapInArrow(signed, "doc_id long, digest string, bands array<long>")
+        .mapInArrow(signed, "doc_id long, digest string, bands array<long>, sketch array<long>")
 
 
 def gram_arrays(docs: DataFrame, size: int) -> DataFrame:
@@ -144,7 +170,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     In each band's bucket the members are compared with three of them on their
     full n-gram sets. Members that none of those classes took in go on to the
     next round, among themselves, until none are left or a whole round joins no
-    two classes any more.
+    two classes any more. Then all candidates whose classes still differ are
+    compared, so that no candidate could join two classes of the result.
+    ``n_links`` counts compared pairs: within a large class, not all are.
 
     Texts without words (null ones too) are equal to those of the same bytes
     only. An empty table gives an empty result.
@@ -159,6 +187,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     shared = members.groupBy("key").count().where("count > 1").select("key")
     members = stored(members.join(shared, "key", "left_semi"), "buckets")
     needed = members.select("doc_id").distinct()
+    sketches = stored(firsts.select("doc_id", "sketch").join(needed.hint("shuffle_merge"), "doc_id", "left_semi"), "sketches")
     # the candidates grow with the corpus, so they are never broadcast, however few
     grams = stored(gram_arrays(docs.join(needed.hint("shuffle_merge"), "doc_id", "left_semi"), size), "grams")
     links = classes = None
@@ -171,6 +200,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
         links = found if links is None else stored(links.union(found).distinct(), "similar")
         classes = connected(links)
         left = stored(unsettled(left, classes), "left")
+    if classes is not None:
+        apart = candidates_apart(members, classes, sketches, most_differing_bits(similarity, bands * rows))
+        links = stored(links.union(similar(apart, grams, similarity)).distinct(), "similar")
+        classes = connected(links)
     out = signed.select("doc_id", "digest").join(texts, "digest").select("doc_id", "text_id")
     if links is None:
         return out.select("doc_id", F.col("text_id").alias("class_id"), "text_id", F.lit(0).cast("long").alias("n_links"))
@@ -192,6 +225,35 @@ def similar(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(shared >= similarity * union).select("a", "b")
 
 
+def candidates_apart(members: DataFrame, classes: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of one bucket in different classes, whose sketches differ by at most ``most`` bits.
+
+    Members outside a bucket's largest class meet all its members, in blocks,
+    so the work grows with the members times those outside, however large the
+    largest class is.
+    """
+    own = classes.withColumnRenamed("doc_id", "member")
+    named = members.join(own, F.col("doc_id") == F.col("member"), "left").select(
+        "key", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    sizes = named.groupBy("key", "class_id").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("key").agg(
+        F.max_by("class_id", F.struct("size", "class_id")).alias("main"), F.count("*").alias("classes"),
+        F.ceil(F.sum("size") / BLOCK_MEMBERS).cast("int").alias("blocks")).where("classes > 1").drop("classes")
+    placed = stored(named.join(mixed, "key").join(sketches, "doc_id"), "apart")
+    inside = placed.select(
+        "key", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), "main",
+        F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"), F.col("sketch").alias("other_sketch"))
+    outside = placed.where("class_id != main").select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "doc_id", "class_id", "sketch")
+    differing = F.aggregate(F.zip_with("sketch", "other_sketch", lambda one, two: F.bit_count(one.bitwiseXOR(two))),
+                            F.lit(0), lambda total, bits: total + bits)
+    # two members outside the largest class meet twice; one meeting is enough
+    once = (F.col("other_class") == F.col("main")) | (F.col("doc_id") < F.col("other"))
+    return outside.join(inside, ["key", "block"]).where(
+        (F.col("class_id") != F.col("other_class")) & once & (differing <= most)).select(
+        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
 def joining(links: DataFrame, classes: DataFrame) -> DataFrame:
     """Links between two classes; an id without a class is one of its own."""
     for end in ("a", "b"):

@@ -95,6 +95,50 @@ def test_near_duplicates_share_a_class(spark, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_candidates_of_different_classes_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 3)
+    sketches = {at: [7, -1] if at < 9 else [0, 0] for at in range(12)}
+    members = spark.createDataFrame([(1, at) for at in range(12)] + [(2, 0), (2, 1)], "key long, doc_id long")
+    classes = {at: 0 if at < 5 else at for at in range(12)}
+    found = near_duplicates.candidates_apart(
+        members, spark.createDataFrame([(at, 0) for at in range(5)], "doc_id long, class_id long"),
+        spark.createDataFrame(list(sketches.items()), "doc_id long, sketch array<long>"), 3)
+    assert sorted(map(tuple, found.collect())) == [
+        (a, b) for a in range(12) for b in range(a + 1, 12) if classes[a] != classes[b] and sketches[a] == sketches[b]]
+
+
+def test_sketches_keep_similar_texts():
+    dice = np.random.default_rng(1)
+    hashes, similarity = 108, 0.8
+    one = dice.integers(0, 2**32, (3000, hashes), np.uint32)
+    other = np.where(dice.random(one.shape) < similarity, one, dice.integers(0, 2**32, one.shape, np.uint32))
+    unlike = near_duplicates.sketches_of(one) ^ near_duplicates.sketches_of(other)
+    differing = np.bitwise_count(unlike.view(np.uint64)).sum(axis=1)
+    assert (differing <= near_duplicates.most_differing_bits(similarity, hashes)).mean() > 0.998
+    assert near_duplicates.sketches_of(one[:0].reshape(0, hashes)).shape[0] == 0
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    dice = random.Random(5)
+    passage = [f"p{at}" for at in range(80)]
+    texts = []
+    for family in range(40):
+        own = passage + [f"f{family}x{at}" for at in range(dice.randint(5, 40))]
+        for _ in range(dice.randint(1, 4)):
+            changed = list(own)
+            changed[dice.randrange(len(own))] = f"c{len(texts)}"
+            texts.append(" ".join(changed))
+    grams = [{tuple(words[at:at + 5]) for at in range(len(words) - 4)} for words in (text.split() for text in texts)]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if one == high else one for one in expected]
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [row["class_id"] for row in rows.orderBy("doc_id").collect()] == expected
+
+
 def test_context_tree_gives_chances(docs, nothing):
     keys = np.array([scoring.contexts_of([b"ab" * 5 + bytes([last])], 3)[0][-2] for last in range(256)])
     known, _ = scoring.contexts_of([b"abababa", b"abc"], 3)
