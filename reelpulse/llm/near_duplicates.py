@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm.shared import stored, table
@@ -24,7 +25,9 @@ SKETCH_BITS = 2
 #: how many standard deviations a similar pair's sketches may differ by beyond what is expected
 SKETCH_DEVIATIONS = 4.0
 #: members of a bucket that one row of another class is compared with at a time
-BLOCK_MEMBERS = 2000
+BLOCK_MEMBERS = 500
+#: members of a bucket's largest class that those outside it meet before they meet all
+PICKS = 8
 
 
 def bands_for(similarity: float, recall: float, rows: int) -> int:
@@ -105,7 +108,7 @@ def band_hashes(docs: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
 
 
 def gram_arrays(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id`` and its distinct n-gram hashes."""
+    """``doc_id``, its distinct n-gram hashes, and how many they are."""
 
     def collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,10 +117,11 @@ def gram_arrays(docs: DataFrame, size: int) -> DataFrame:
                 grams, begins = ngram_sets(texts[part], size)
                 grams = grams.view(np.int32)
                 sets.extend(np.unique(grams[a:b]) for a, b in zip(begins, begins[1:]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int32()))],
-                                             ["doc_id", "grams"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sets, pa.list_(pa.int32())), pa.array(map(len, sets), pa.int32())],
+                ["doc_id", "grams", "n_grams"])
 
-    return docs.select("doc_id", "text").mapInArrow(collected, "doc_id long, grams array<int>")
+    return docs.select("doc_id", "text").mapInArrow(collected, "doc_id long, grams array<int>, n_grams int")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -143,6 +147,11 @@ def connected(links: DataFrame) -> DataFrame:
             return classes
 
 
+def bucket_key(band: Column, value: Column) -> Column:
+    """The bucket of texts with this value in this band."""
+    return F.xxhash64(band, value)
+
+
 def bucket_pairs(members: DataFrame) -> DataFrame:
     """Pairs of each bucket's members (``key``, ``doc_id``) with three of them, picked by different orders.
 
@@ -183,11 +192,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     firsts = signed.join(texts, (signed["digest"] == texts["digest"]) & (F.col("doc_id") == F.col("text_id")),
                          "left_semi").dropDuplicates(["doc_id"])
     members = firsts.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
-        "doc_id", F.xxhash64("band", "value").alias("key"))
+        "doc_id", bucket_key(F.col("band"), F.col("value")).alias("key"))
     shared = members.groupBy("key").count().where("count > 1").select("key")
     members = stored(members.join(shared, "key", "left_semi"), "buckets")
     needed = members.select("doc_id").distinct()
-    sketches = stored(firsts.select("doc_id", "sketch").join(needed.hint("shuffle_merge"), "doc_id", "left_semi"), "sketches")
     # the candidates grow with the corpus, so they are never broadcast, however few
     grams = stored(gram_arrays(docs.join(needed.hint("shuffle_merge"), "doc_id", "left_semi"), size), "grams")
     links = classes = None
@@ -201,8 +209,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
         classes = connected(links)
         left = stored(unsettled(left, classes), "left")
     if classes is not None:
-        apart = candidates_apart(members, classes, sketches, most_differing_bits(similarity, bands * rows))
-        links = stored(links.union(similar(apart, grams, similarity)).distinct(), "similar")
+        near = similar(pairs_with_largest(stored(mixed_buckets(members, classes), "apart")), grams, similarity)
+        links = stored(links.union(near).distinct(), "similar")
+        sets = firsts.select("doc_id", "bands", "sketch").join(grams.hint("shuffle_merge"), "doc_id")
+        last = links_apart(mixed_buckets(members, connected(links)), sets, similarity, bands, rows)
+        links = stored(links.union(last).distinct(), "similar")
         classes = connected(links)
     out = signed.select("doc_id", "digest").join(texts, "digest").select("doc_id", "text_id")
     if links is None:
@@ -216,22 +227,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def enough_shared(one: str, other: str, total: Column, similarity: float) -> Column:
+    """Whether two sets of ``total`` members together have this Jaccard similarity; rounding cannot undo a tie."""
+    return F.size(F.array_intersect(one, other)) * (1 + similarity) >= total * similarity - 1e-6
+
+
 def similar(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose full n-gram sets are similar enough."""
-    left = grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a"))
-    right = grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b"))
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - shared
-    return pairs.join(left, "a").join(right, "b").where(shared >= similarity * union).select("a", "b")
+    left = grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a"), F.col("n_grams").alias("size_a"))
+    right = grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b"), F.col("n_grams").alias("size_b"))
+    return pairs.join(left, "a").join(right, "b").where(
+        enough_shared("grams_a", "grams_b", F.col("size_a") + F.col("size_b"), similarity)).select("a", "b")
 
 
-def candidates_apart(members: DataFrame, classes: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of one bucket in different classes, whose sketches differ by at most ``most`` bits.
-
-    Members outside a bucket's largest class meet all its members, in blocks,
-    so the work grows with the members times those outside, however large the
-    largest class is.
-    """
+def mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes, with their own class and the bucket's largest (``main``)."""
     own = classes.withColumnRenamed("doc_id", "member")
     named = members.join(own, F.col("doc_id") == F.col("member"), "left").select(
         "key", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
@@ -239,19 +249,51 @@ def candidates_apart(members: DataFrame, classes: DataFrame, sketches: DataFrame
     mixed = sizes.groupBy("key").agg(
         F.max_by("class_id", F.struct("size", "class_id")).alias("main"), F.count("*").alias("classes"),
         F.ceil(F.sum("size") / BLOCK_MEMBERS).cast("int").alias("blocks")).where("classes > 1").drop("classes")
-    placed = stored(named.join(mixed, "key").join(sketches, "doc_id"), "apart")
+    return named.join(mixed, "key")
+
+
+def pairs_with_largest(mixed: DataFrame) -> DataFrame:
+    """Pairs of members outside their bucket's largest class with a few members of that class.
+
+    Most texts that belong to a large class are similar to many of its members,
+    so few are left outside it when all have to meet.
+    """
+    picks = mixed.where("class_id = main").groupBy("key").agg(
+        F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(order))) for order in range(PICKS)]).alias("picks"))
+    met = mixed.where("class_id != main").join(picks, "key").select("doc_id", F.explode("picks").alias("other"))
+    return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
+def links_apart(mixed: DataFrame, sets: DataFrame, similarity: float, bands: int, rows: int) -> DataFrame:
+    """All similar pairs (``a``, ``b``) of one bucket's members in different classes.
+
+    Members outside a bucket's largest class meet all its members, in blocks,
+    so the work grows with the members times those outside, however large the
+    largest class is. Full n-gram sets are compared in the join itself, where
+    the number of n-grams and the sketches allow a link, and in the first bucket
+    that the two share, so that only links leave it.
+    """
+    placed = stored(mixed.join(sets, "doc_id"), "apart")
     inside = placed.select(
         "key", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), "main",
-        F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"), F.col("sketch").alias("other_sketch"))
+        *[F.col(name).alias(f"other_{name}") for name in ("doc_id", "class_id", "bands", "sketch", "n_grams", "grams")])
     outside = placed.where("class_id != main").select(
-        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "doc_id", "class_id", "sketch")
-    differing = F.aggregate(F.zip_with("sketch", "other_sketch", lambda one, two: F.bit_count(one.bitwiseXOR(two))),
-                            F.lit(0), lambda total, bits: total + bits)
+        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        "doc_id", "class_id", "bands", "sketch", "n_grams", "grams")
     # two members outside the largest class meet twice; one meeting is enough
-    once = (F.col("other_class") == F.col("main")) | (F.col("doc_id") < F.col("other"))
-    return outside.join(inside, ["key", "block"]).where(
-        (F.col("class_id") != F.col("other_class")) & once & (differing <= most)).select(
-        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    once = (F.col("other_class_id") == F.col("main")) | (F.col("doc_id") < F.col("other_doc_id"))
+    sized = F.least("n_grams", "other_n_grams") >= similarity * F.greatest("n_grams", "other_n_grams")
+    differing = reduce(add, [F.bit_count(F.col("sketch")[at].bitwiseXOR(F.col("other_sketch")[at]))
+                             for at in range(-(-bands * rows * SKETCH_BITS // 64))])
+    first_key = F.coalesce(*[F.when(F.col("bands")[at] == F.col("other_bands")[at], bucket_key(F.lit(at), F.col("bands")[at]))
+                             for at in range(bands)])
+    # few bytes, much work: a fixed number of partitions keeps them from being merged into one task
+    tasks = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outside, inside = (side.repartition(tasks, "key", "block") for side in (outside, inside))
+    return outside.join(inside.hint("shuffle_merge"), ["key", "block"]).where(
+        (F.col("class_id") != F.col("other_class_id")) & once & sized & (differing <= most_differing_bits(similarity, bands * rows)) & (F.col("key") == first_key)
+        & enough_shared("grams", "other_grams", F.col("n_grams") + F.col("other_n_grams"), similarity)).select(
+        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
 def joining(links: DataFrame, classes: DataFrame) -> DataFrame:

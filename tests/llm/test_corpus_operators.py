@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelpulse.llm import (byte_bpe, fingerprints, language, near_duplicates, neighbours, packing, quality, repeats,
                            scoring, sharding)
@@ -98,13 +99,21 @@ def test_near_duplicates_share_a_class(spark, nothing):
 def test_candidates_of_different_classes_all_meet(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 3)
     sketches = {at: [7, -1] if at < 9 else [0, 0] for at in range(12)}
-    members = spark.createDataFrame([(1, at) for at in range(12)] + [(2, 0), (2, 1)], "key long, doc_id long")
+    bands = [[10, 20 + at // 6] for at in range(12)]
+    members = spark.createDataFrame(list(enumerate(bands)), "doc_id long, bands array<long>").selectExpr(
+        "doc_id", "posexplode(bands) as (band, value)").select(
+        "doc_id", near_duplicates.bucket_key(F.col("band"), F.col("value")).alias("key"))
     classes = {at: 0 if at < 5 else at for at in range(12)}
-    found = near_duplicates.candidates_apart(
-        members, spark.createDataFrame([(at, 0) for at in range(5)], "doc_id long, class_id long"),
-        spark.createDataFrame(list(sketches.items()), "doc_id long, sketch array<long>"), 3)
+    mixed = near_duplicates.mixed_buckets(
+        members, spark.createDataFrame([(at, 0) for at in range(5)], "doc_id long, class_id long"))
+    met = near_duplicates.pairs_with_largest(mixed).collect()
+    assert {row["b"] for row in met if row["a"] < 5} == set(range(5, 12))
+    sets = spark.createDataFrame([(at, bands[at], sketch, 2, [1, 2] if at != 7 else [1, 3]) for at, sketch in sketches.items()],
+                                 "doc_id long, bands array<long>, sketch array<long>, n_grams int, grams array<int>")
+    found = near_duplicates.links_apart(mixed, sets, 0.8, 2, 20)
     assert sorted(map(tuple, found.collect())) == [
-        (a, b) for a in range(12) for b in range(a + 1, 12) if classes[a] != classes[b] and sketches[a] == sketches[b]]
+        (a, b) for a in range(12) for b in range(a + 1, 12)
+        if classes[a] != classes[b] and sketches[a] == sketches[b] and 7 not in (a, b)]
 
 
 def test_sketches_keep_similar_texts():
