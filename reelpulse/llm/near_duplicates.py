@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,10 @@ SKETCH_BITS = 2
 SKETCH_DEVIATIONS = 4.0
 #: members of a bucket that one row of another class is compared with at a time
 BLOCK_MEMBERS = 500
+#: members in each of the two blocks of a bucket whose links are counted together
+COUNTED_MEMBERS = 1000
+#: n-grams that are looked up in such blocks at a time
+COUNTED_GRAMS = 4096
 #: members of a bucket's largest class that those outside it meet before they meet all
 PICKS = 8
 
@@ -181,7 +185,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     next round, among themselves, until none are left or a whole round joins no
     two classes any more. Then all candidates whose classes still differ are
     compared, so that no candidate could join two classes of the result.
-    ``n_links`` counts compared pairs: within a large class, not all are.
+    ``n_links`` counts the similar pairs among all candidates, those within a
+    class included.
 
     Texts without words (null ones too) are equal to those of the same bytes
     only. An empty table gives an empty result.
@@ -192,7 +197,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     firsts = signed.join(texts, (signed["digest"] == texts["digest"]) & (F.col("doc_id") == F.col("text_id")),
                          "left_semi").dropDuplicates(["doc_id"])
     members = firsts.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
-        "doc_id", bucket_key(F.col("band"), F.col("value")).alias("key"))
+        "doc_id", "band", bucket_key(F.col("band"), F.col("value")).alias("key"))
     shared = members.groupBy("key").count().where("count > 1").select("key")
     members = stored(members.join(shared, "key", "left_semi"), "buckets")
     needed = members.select("doc_id").distinct()
@@ -218,13 +223,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     out = signed.select("doc_id", "digest").join(texts, "digest").select("doc_id", "text_id")
     if links is None:
         return out.select("doc_id", F.col("text_id").alias("class_id"), "text_id", F.lit(0).cast("long").alias("n_links"))
-    counts = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("linked")).agg(
-        F.count("*").alias("n_links"))
-    named = classes.join(counts, F.col("doc_id") == F.col("linked")).select(
-        F.col("doc_id").alias("linked"), "class_id", "n_links")
-    return out.join(named, F.col("text_id") == F.col("linked"), "left").select(
-        "doc_id", F.coalesce("class_id", "text_id").alias("class_id"), "text_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    named = classes.withColumnRenamed("doc_id", "member")
+    out = out.join(named, F.col("text_id") == F.col("member"), "left").select(
+        "doc_id", F.coalesce("class_id", "text_id").alias("class_id"), "text_id")
+    # joined last and not stored: those who want the classes only need not count
+    counts = link_counts(members, firsts.select("doc_id", "bands"), grams, similarity, bands)
+    return out.join(counts, F.col("text_id") == F.col("linked"), "left").select(
+        "doc_id", "class_id", "text_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def enough_shared(one: str, other: str, total: Column, similarity: float) -> Column:
@@ -296,6 +301,93 @@ def links_apart(mixed: DataFrame, sets: DataFrame, similarity: float, bands: int
         F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
+def link_counts(members: DataFrame, signed: DataFrame, grams: DataFrame, similarity: float, bands: int) -> DataFrame:
+    """``linked`` and ``n_links``: how many texts that share a bucket with this one are similar to it.
+
+    All members of a bucket meet, block by block, and each pair counts in the
+    first band that it shares. Only sums for each text leave a pair of blocks, as
+    the links of a large class grow with the square of its size. Buckets whose
+    members all share an earlier band too have no pairs of their own.
+    """
+    keyed = members.join(signed, "doc_id")
+    shared_before = [(F.min(F.col("bands")[at]) == F.max(F.col("bands")[at])) & (F.first("band") > at)
+                     for at in range(bands - 1)]
+    own = keyed.groupBy("key").agg(
+        F.ceil(F.count("*") / COUNTED_MEMBERS).cast("int").alias("blocks"),
+        reduce(or_, shared_before, F.lit(False)).alias("met")).where("not met").drop("met")
+    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    met = members.join(own, "key").select(
+        "key", "doc_id", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")) \
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    sets = signed.join(grams.hint("shuffle_merge"), "doc_id")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs_of_rows(batches, ["key", "low", "high"]):
+            counts = links_within(rows, similarity)
+            some = np.flatnonzero(counts)
+            if len(some):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows.column("doc_id").to_numpy()[some]), pa.array(counts[some])], ["linked", "n_links"])
+
+    # a fixed number of partitions, as in links_apart
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return met.join(sets.hint("shuffle_merge"), "doc_id").repartition(tasks, "key", "low", "high") \
+        .sortWithinPartitions("key", "low", "high").mapInArrow(counted, "linked long, n_links long") \
+        .groupBy("linked").agg(F.sum("n_links").alias("n_links"))
+
+
+def runs_of_rows(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Table]:
+    """Successive rows with the same numbers in these columns, however the batches cut them."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(name).to_numpy() for name in names], axis=1)
+        begins = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+        for begin, end in zip(begins, begins[1:]):
+            if held and (keys[begin] != last).any():
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(begin, end - begin))
+            last = keys[begin]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def links_within(rows: pa.Table, similarity: float) -> np.ndarray:
+    """Links of each of a bucket's members in blocks ``low`` and ``high`` to the other block, or within the only one."""
+    rows = rows.combine_chunks()
+    low, high, band = (rows.column(name)[0].as_py() for name in ("low", "high", "band"))
+    block, sizes = rows.column("block").to_numpy(), rows.column("n_grams").to_numpy()
+    bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+    one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    meet = bands[one, band][:, None] == bands[other, band]
+    for at in range(band):
+        meet &= bands[one, at][:, None] != bands[other, at]
+    if low == high:
+        np.fill_diagonal(meet, False)
+    counts = np.zeros(len(block), np.int64)
+    if not meet.any():
+        return counts
+    grams = rows.column("grams").combine_chunks().flatten().to_numpy()
+    _, column, times = np.unique(grams, return_inverse=True, return_counts=True)
+    common = times[column] > 1
+    row, column = np.repeat(np.arange(len(block)), sizes)[common], (np.cumsum(times > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros(meet.shape, np.float32)
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COUNTED_GRAMS):
+        part = slice(*np.searchsorted(column, [begin, begin + COUNTED_GRAMS]))
+        has = np.zeros((len(block), min(COUNTED_GRAMS, int(column[-1]) + 1 - begin)), np.float32)
+        has[row[part], column[part] - begin] = 1
+        shared += has[one] @ has[other].T
+    linked = meet & (shared * (1 + similarity) >= (sizes[one][:, None] + sizes[other]) * similarity - 1e-6)
+    counts[one] += linked.sum(axis=1)
+    if low != high:
+        counts[other] += linked.sum(axis=0)
+    return counts
+
+
 def joining(links: DataFrame, classes: DataFrame) -> DataFrame:
     """Links between two classes; an id without a class is one of its own."""
     for end in ("a", "b"):

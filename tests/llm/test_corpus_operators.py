@@ -148,6 +148,17 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert [row["class_id"] for row in rows.orderBy("doc_id").collect()] == expected
 
 
+def test_links_within_a_class_all_count(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COUNTED_MEMBERS", 7)
+    monkeypatch.setattr(near_duplicates, "COUNTED_GRAMS", 50)
+    base = [f"w{at}" for at in range(200)]
+    texts = [" ".join(base[:at * 4] + [f"new{at}"] + base[at * 4:]) for at in range(40)]
+    rows = near_duplicates.near_duplicate_classes(
+        spark.createDataFrame([*enumerate(texts), (40, texts[0]), (41, "another text")], "doc_id long, text string"))
+    found = {row["doc_id"]: (row["class_id"], row["n_links"]) for row in rows.collect()}
+    assert found == {at: (0, 39) for at in range(41)} | {41: (41, 0)}
+
+
 def test_context_tree_gives_chances(docs, nothing):
     keys = np.array([scoring.contexts_of([b"ab" * 5 + bytes([last])], 3)[0][-2] for last in range(256)])
     known, _ = scoring.contexts_of([b"abababa", b"abc"], 3)
