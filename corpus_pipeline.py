@@ -31,8 +31,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the corpus names; missing names are filled in."""
-    found = language.identified(docs, language.learned_filter(docs))
+    """Documents in a language that the corpus names; missing names are filled in.
+
+    If no language can be learned, as when no document names one, all are kept as they are.
+    """
+    fitted = language.learned_filter(docs)
+    if not fitted.languages:
+        return docs
+    found = language.identified(docs, fitted)
     known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_KNOWN))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelpulse.llm import (byte_bpe, fingerprints, language, near_duplicates, neighbours, packing, quality, repeats,
                            scoring, sharding)
 
@@ -218,6 +219,13 @@ def test_language_of_held_out_texts(spark):
     assert language.identified(spark.createDataFrame(odd[:1], "doc_id long, text string"), empty).first()["lang_pred"] == "und"
 
 
+def test_corpus_without_languages_is_kept(spark):
+    docs = spark.createDataFrame([(1, "some words of a text", None), (2, None, None), (3, "more words", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(kept.collect()) == sorted(docs.collect())
+
+
 def test_quality_without_labels_keeps_all(docs, spark):
     rows = quality.judged(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int")).collect()
     assert all(row["keep"] for row in rows) and len(rows) == docs.count()
