@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +18,6 @@ SAMPLE_ROWS = 20_000
 WORD_BITS = 18
 #: standard errors by which a word's frequency must differ between the classes
 TELLING = 6.0
-#: words the classifier looks for, at most; the most telling ones are taken
-MOST_WORDS = 200
 SLICE_BYTES = 2_000_000
 TARGETS = ("quality", "toxic")
 
@@ -50,47 +48,85 @@ def described(texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 class TextClassifier(NamedTuple):
-    """Logistic regression on style figures and on the presence of telling words."""
+    """Logistic regression on style figures and on the presence of telling words.
+
+    ``words`` has a weight for each word number, 0 for words that tell nothing,
+    so a text costs the same however many words are telling.
+    """
 
     words: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
 
-    @staticmethod
-    def _present(words: np.ndarray, own: list[np.ndarray]) -> np.ndarray:
-        return np.array([np.isin(words, one, assume_unique=True) for one in own], float).reshape(len(own), len(words))
-
     @classmethod
     def fitted(cls, style: np.ndarray, own: list[np.ndarray], target: np.ndarray) -> TextClassifier:
         size = 1 << WORD_BITS
         yes, no = max(target.sum(), 1), max((~target).sum(), 1)
-        counts = [np.bincount(np.concatenate([np.empty(0, np.int64), *(own[at] for at in np.flatnonzero(side))]),
-                              minlength=size) for side in (target, ~target)]
+        row, word = listed(own)
+        counts = [np.bincount(word[side[row]], minlength=size) for side in (target, ~target)]
         both = (counts[0] + counts[1]) / len(target)
         error = np.sqrt(np.maximum(both * (1 - both), 1e-12) * (1 / yes + 1 / no))
-        telling = np.abs(counts[0] / yes - counts[1] / no) / error
-        words = np.flatnonzero((telling > TELLING) & (counts[0] + counts[1] >= 5))
-        words = np.sort(words[np.argsort(-telling[words], kind="stable")[:MOST_WORDS]])
+        telling = (np.abs(counts[0] / yes - counts[1] / no) / error > TELLING) & (counts[0] + counts[1] >= 5)
+        row, column = row[telling[word]], (np.cumsum(telling) - 1)[word[telling[word]]]
         centre, spread = style.mean(axis=0), style.std(axis=0) + 1e-6
-        inputs = np.hstack([np.ones((len(style), 1)), (style - centre) / spread, cls._present(words, own)])
-        weights = np.zeros(inputs.shape[1])
+        inputs = np.hstack([np.ones((len(style), 1)), (style - centre) / spread])
+        first = inputs.shape[1]
+        weights = np.zeros(first + telling.sum())
         ridge = np.full(len(weights), 1.0)
         ridge[0] = 1e-3
+
+        def weighed(by: np.ndarray) -> np.ndarray:
+            return inputs @ by[:first] + np.bincount(row, by[first:][column], minlength=len(inputs))
+
+        def gathered(each: np.ndarray) -> np.ndarray:
+            return np.concatenate([inputs.T @ each, np.bincount(column, each[row], minlength=len(weights) - first)])
+
         for _ in range(30):  # Newton's steps; the ridge keeps them finite
-            chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-            slope = inputs.T @ (target - chance) - ridge * weights
-            bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + np.diag(ridge)
-            step = np.linalg.solve(bend, slope)
+            chance = 1 / (1 + np.exp(-np.clip(weighed(weights), -30, 30)))
+            bend = chance * (1 - chance)
+            style_bend = np.linalg.inv((inputs * bend[:, None]).T @ inputs + np.diag(ridge[:first]))
+            word_bend = np.bincount(column, bend[row], minlength=len(weights) - first) + ridge[first:]
+            step = solved(lambda by: gathered(bend * weighed(by)) + ridge * by,
+                          gathered(target - chance) - ridge * weights,
+                          lambda left: np.concatenate([style_bend @ left[:first], left[first:] / word_bend]))
             weights += step
             if np.abs(step).max() < 1e-6:
                 break
-        return cls(words, centre, spread, weights)
+        words = np.zeros(size)
+        words[telling] = weights[first:]
+        return cls(words, centre, spread, weights[:first])
 
     def evidence(self, style: np.ndarray, own: list[np.ndarray]) -> np.ndarray:
         """Log odds of each text."""
-        inputs = np.hstack([(style - self.centre) / self.spread, self._present(self.words, own)])
-        return np.clip(self.weights[0] + inputs @ self.weights[1:], -15, 15)
+        row, word = listed(own)
+        found = np.bincount(row, self.words[word], minlength=len(own))
+        return np.clip(self.weights[0] + (style - self.centre) / self.spread @ self.weights[1:] + found, -15, 15)
+
+
+def listed(own: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' words in a row, and the place of the text that each is from."""
+    return np.repeat(np.arange(len(own)), [len(one) for one in own]), np.concatenate([np.empty(0, np.int32), *own])
+
+
+def solved(product: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray,
+           rough: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The vector whose ``product`` is ``wanted``, by conjugate gradients; ``rough`` nearly undoes the product."""
+    found, left = np.zeros(len(wanted)), wanted.copy()
+    near = rough(left)
+    way, size = near, left @ near
+    enough = 1e-16 * size
+    for _ in range(1000):
+        if size <= enough:
+            break
+        bent = product(way)
+        length = size / (way @ bent)
+        found += length * way
+        left -= length * bent
+        near = rough(left)
+        size, before = left @ near, size
+        way = near + size / before * way
+    return found
 
 
 def classifiers(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[TextClassifier] | None:

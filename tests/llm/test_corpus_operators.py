@@ -226,6 +226,14 @@ def test_corpus_without_languages_is_kept(spark):
     assert sorted(kept.collect()) == sorted(docs.collect())
 
 
+def test_all_telling_words_count():
+    # 400 made-up words, each in 45 of the 2,000 texts that are to be found and in no other
+    own = [np.unique((at * 9 + np.arange(9)) % 400) for at in range(2000)] + [np.array([1000 + at % 50]) for at in range(2000)]
+    fitted = quality.TextClassifier.fitted(np.zeros((4000, 15)), own, np.arange(4000) < 2000)
+    odds = fitted.evidence(np.zeros((401, 15)), [np.array([at]) for at in range(400)] + [np.empty(0, np.int64)])
+    assert (odds[:400] > odds[400] + 0.1).all()
+
+
 def test_quality_without_labels_keeps_all(docs, spark):
     rows = quality.judged(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int")).collect()
     assert all(row["keep"] for row in rows) and len(rows) == docs.count()
