@@ -34,9 +34,9 @@ def console_json(enriched: DataFrame) -> Column:
     replaced = F.array_compact(F.array(*overwritten))
     # of a repeated name the last entry counts, as map_concat takes each name once
     names = F.map_keys(payload)
-    entries = F.filter(F.map_entries(payload), lambda entry, at: ~F.array_contains(replaced, entry["key"]) & ~F.array_contains(
-        F.slice(names, at + 2, F.greatest(F.size(names) - at - 1, F.lit(0))), entry["key"]))
-    kept = F.map_from_entries(entries)
+    kept = F.map_from_entries(F.filter(F.map_entries(payload), lambda entry, at: (
+        ~F.array_contains(replaced, entry["key"])
+        & ~F.array_contains(F.slice(names, at + 2, F.greatest(F.size(names) - at - 1, F.lit(0))), entry["key"]))))
     added = F.map_from_entries(F.array_compact(F.array(*entries)))
     return F.when(F.col("corrupt"), F.lit("{}")).otherwise(F.to_json(F.map_concat(kept, added)))
 
