@@ -176,12 +176,3 @@ def merge_user_records_exact(state: DataFrame, batch: DataFrame) -> DataFrame:
     for c in _COUNTERS:
         cols[c] = (F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).cast("bigint")
     return joined.select(*[cols[c].alias(c) for c in _USER_COLUMNS])
-
-
-def merge_ledger(state: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Overwrite the offset range of every partition in ``ranges``; keep the rest."""
-    joined = _outer(state, ranges)
-    in_d = _in_delta()
-    pick = {c: F.when(in_d, F.col(f"d.{c}")).otherwise(F.col(f"s.{c}"))
-            for c in ("id", "topic", "partition", "fromOffset", "untilOffset")}
-    return joined.select(*[v.alias(k) for k, v in pick.items()])

@@ -10,12 +10,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid as _uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse import sources
-from reelpulse.operators.archive import LEDGER_BROADCAST_ROWS
+from reelpulse.operators.archive import LEDGER_BROADCAST_ROWS, resume_from_offsets
 from reelpulse.operators.dimensions import topic_dim_load, video_dim_load
 from reelpulse.operators.joins import sized_broadcast
 from reelpulse.operators.enrich import ENRICHED_COLUMNS
@@ -28,7 +29,7 @@ from reelpulse.streaming.dimensions import DimensionCache
 from reelpulse.streaming.ledger import OffsetLedger
 from reelpulse.streaming.sources import archive_stream
 from reelpulse.streaming.tasks import (
-    ADDITIVE, ARCHIVE_COLUMNS, EXACT, ArchiveTask, ConsoleTask, DailyCountsTask, Task, UserRecordsTask)
+    ADDITIVE, EXACT, ArchiveTask, ConsoleTask, DailyCountsTask, Task, UserRecordsTask)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -55,18 +56,13 @@ def catalogue_cache(spark: SparkSession, root: str, refresh_seconds: float = 600
 def replay_archive(spark: SparkSession, root: str, folder: str, tasks: list[Task],
                    ledger: OffsetLedger | None = None, now: int | None = ARCHIVE_CLOCK_MS,
                    max_files_per_trigger: int | None = None, archive_folder: str | None = None,
-                   file_glob: str = "event_log.parquet", concurrent_tasks: bool = True) -> StreamingApp:
-    """Stream the archived records through ``tasks`` until everything is processed.
-
-    Tasks and the ledger snapshot run side by side on each cached micro-batch
-    unless ``concurrent_tasks`` is off; the ledger is published after all
-    tasks have stored either way.
-    """
+                   file_glob: str = "event_log.parquet") -> StreamingApp:
+    """Stream the archived records through ``tasks`` until everything is processed."""
     records = archive_stream(spark, archive_folder or root, file_glob=file_glob,
                              max_files_per_trigger=max_files_per_trigger)
     cache = catalogue_cache(spark, root)
     app = StreamingApp(spark, records, cache, tasks, checkpoint=f"{folder}/checkpoint",
-                       ledger=ledger, now=now, concurrent_tasks=concurrent_tasks)
+                       ledger=ledger, now=now)
     try:
         app.run_available()
     finally:
@@ -137,23 +133,68 @@ def exact_user_records(spark: SparkSession, root: str) -> DataFrame:
 def streaming_app_run(spark: SparkSession, root: str) -> DataFrame:
     """All tasks in one query: enrich each micro-batch once, feed every task, then save offsets.
 
-    The home, content, user and console tasks write separate tables, so they
-    run side by side on the cached batch; the offset ledger is saved only
-    after all of them have stored. Returns the ledger, one row per queue
-    partition.
+    The home, content, user and console tasks run in this order on the cached
+    batch; the offset ledger is saved only after all of them have stored.
+    Returns the ledger, one row per queue partition.
     """
     folder = run_folder(spark, "streaming_app_run")
     tasks = [
         DailyCountsTask(spark, folder, "home", ADDITIVE, seed=sources.home_store(spark, root)),
         DailyCountsTask(spark, folder, "content", ADDITIVE, seed=sources.content_store(spark, root)),
         UserRecordsTask(spark, folder, ADDITIVE, seed=sources.user_store(spark, root)),
-        ConsoleTask(folder, columns=ENRICHED_COLUMNS),
+        ConsoleTask(spark, folder, columns=ENRICHED_COLUMNS),
     ]
     ledger = _ledger(spark, root, folder)
     replay_archive(spark, root, folder, tasks, ledger=ledger)
     return ledger.read()
 
 
+TABLE_COLUMNS = ("uv", "amount", "click", "movieClick", "moviePlay", "lastTime", "activeDates", "untilOffset")
+
+
+def restart_from_ledger(spark: SparkSession, root: str, topics: tuple[str, ...] = (), folder: str | None = None,
+                        more_tasks: tuple[Task, ...] = ()) -> DataFrame:
+    """Start the whole app without a checkpoint, from the saved queue positions, and work off the backlog.
+
+    Reads ``topics`` (by default all) from where the ledger says; partitions that
+    it doesn't know start at their end. The home, content, user and ledger tables
+    in ``folder`` go on from what they hold; in a new folder they start with the
+    stored ones. A run may stop anywhere: started again with the same folder, it
+    takes every record into every table exactly once.
+
+    Returns the rows of the four tables, told apart by ``table_name``; columns
+    that a table lacks are NULL. ``more_tasks`` run after the three.
+    """
+    folder = folder or run_folder(spark, "restart_from_ledger")
+    log = sources.event_log(spark, root)
+    if topics:
+        log = log.where(F.col("topic").isin(*topics))
+    ledger = _ledger(spark, root, folder)
+    ledger.start_partitions(log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("untilOffset")))
+    known = [row["topic"] for row in log.select("topic").distinct().collect()]
+    records = archive_stream(spark, root, file_glob="event_log.parquet")
+    backlog = resume_from_offsets(records, ledger.read(), known or [""])
+    home = DailyCountsTask(spark, folder, "home", ADDITIVE, seed=sources.home_store(spark, root))
+    content = DailyCountsTask(spark, folder, "content", ADDITIVE, seed=sources.content_store(spark, root))
+    users = UserRecordsTask(spark, folder, ADDITIVE, seed=sources.user_store(spark, root))
+    cache = catalogue_cache(spark, root)
+    checkpoint = f"{folder}/checkpoint-{_uuid.uuid4().hex[:12]}"
+    app = StreamingApp(spark, backlog, cache, [home, content, users, *more_tasks], checkpoint, ledger=ledger,
+                       now=ARCHIVE_CLOCK_MS)
+    try:
+        app.run_available()
+    finally:
+        cache.close()
+    tables = {"home": home, "content": content, "user": users, "offsets": ledger}
+    parts = []
+    for name, owner in tables.items():
+        rows = owner.read()
+        parts.append(rows.select(F.lit(name).alias("table_name"), "id", *[
+            F.col(c) if c in rows.columns else F.lit(None).cast(
+                "string" if c == "activeDates" else "bigint").alias(c) for c in TABLE_COLUMNS]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def console_event_log(spark: SparkSession, root: str, now: int = ARCHIVE_CLOCK_MS) -> DataFrame:
     """Every record's payload with the enrichment written back, as JSON text.
 
@@ -172,16 +213,9 @@ def console_event_log(spark: SparkSession, root: str, now: int = ARCHIVE_CLOCK_M
 
 def event_archive_write(spark: SparkSession, root: str) -> DataFrame:
     """Stream enriched events into day folders (corrupt ones quarantined) and read them back."""
-    folder = run_folder(spark, "event_archive_write")
-    replay_archive(spark, root, folder, [ArchiveTask(folder)])
-    return read_event_archive(spark, f"{folder}/archive/events")
-
-
-def read_event_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The day-partitioned event archive, with ``date`` kept as text."""
-    from reelpulse.streaming.tasks import ARCHIVE_SCHEMA
-
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_COLUMNS)
+    task = ArchiveTask(spark, run_folder(spark, "event_archive_write"))
+    replay_archive(spark, root, run_folder(spark, "event_archive_write"), [task])
+    return task.read()
 
 
 def daily_counts_backfill(spark: SparkSession, root: str, first_date: str | None = None,

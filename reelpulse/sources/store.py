@@ -1,208 +1,183 @@
-"""Keyed result tables kept as versioned Parquet snapshots.
-
-Each micro-batch reads the newest complete snapshot older than itself, applies
-its merge rules and writes a new snapshot folder named after the batch id. A
-snapshot counts once Spark's ``_SUCCESS`` marker is in it, so a crash during a
-write leaves the previous snapshot in force, and a replayed batch whose
-snapshot is complete is skipped: the update is idempotent per batch and per
-table. Snapshots are never overwritten while they are being read.
-
-Every snapshot rewrites the table, so the cost of a batch grows with the
-table. That suits the daily count tables and the offset ledger; a very large
-per-device table is better served by a table format with ``MERGE``.
+"""Result tables that take each micro-batch once and rewrite little of what they hold.
+
+Every writer keeps a ``CommitLog``. A batch first writes its rows into folders
+of its own and then adds one small file to the log, which names the folders in
+force and the queue positions that the tables now cover. Only that file counts:
+a crash before it leaves the tables as they were, and what the batch had written
+is replaced or never read.
+
+``DayTable`` holds one folder per day and replaces those of the days that a
+batch touches. ``LayeredTable`` is for keys that any batch may touch, such as
+devices: a batch writes the rows of its own keys as a new layer on top.
 """
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelpulse.sources import fs
 
-_SEED = "seed"
-_PREFIX = "batch="
+SEED = -1
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# First offset and end of what a batch holds of each queue partition.
+Positions = dict[tuple[str, int], tuple[int, int]]
 
-def _version_name(batch_id: int) -> str:
-    return f"{_PREFIX}{batch_id:019d}"
 
+def positions_of(records: DataFrame) -> Positions:
+    """The offsets that ``records`` span, one entry per queue partition."""
+    spans = records.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    return {(r["topic"], int(r["partition"])): (r["first"], r["last"] + 1) for r in spans.collect()}
 
-def last_batch(spark: SparkSession, path: str) -> int:
-    """The highest batch number that the table at ``path`` has a folder for, or -1."""
-    folders = fs.child_dirs(spark, path) + fs.child_dirs(spark, f"{path}/_batches")
-    return max((int(name[len(_PREFIX):]) for name in folders
-                if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit()), default=-1)
 
+class CommitLog:
+    """The batches that a set of tables has taken, each committed by one small file."""
 
-class VersionedTable:
-    """A keyed table under ``<root>/<name>`` with one snapshot per batch id."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType,
-                 marker: str = "_SUCCESS"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = f"{root.rstrip('/')}/{name}"
-        self.name = name
-        self.schema = schema
-        self.marker = marker
-
-    def _complete(self, folder: str) -> bool:
-        return fs.exists(self.spark, f"{self.path}/{folder}/{self.marker}")
-
-    def versions(self) -> list[int]:
-        """Batch ids with a complete snapshot, ascending."""
-        out = []
-        for folder in fs.child_dirs(self.spark, self.path):
-            if folder.startswith(_PREFIX) and self._complete(folder):
-                out.append(int(folder[len(_PREFIX):]))
-        return sorted(out)
-
-    def has_seed(self) -> bool:
-        return self._complete(_SEED)
-
-    def ensure(self, seed: DataFrame | None = None) -> None:
-        """Create the table if absent, from ``seed`` rows or empty."""
-        if self.has_seed() or self.versions():
-            return
-        if seed is None:
-            seed = self.spark.createDataFrame([], self.schema)
-        seed.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.path}/{_SEED}")
-        if self.marker != "_SUCCESS":
-            fs.write_marker(self.spark, f"{self.path}/{_SEED}/{self.marker}")
-
-    def is_committed(self, batch_id: int) -> bool:
-        return self._complete(_version_name(batch_id))
-
-    def _folder_before(self, batch_id: int | None) -> str | None:
-        versions = self.versions()
-        if batch_id is not None:
-            versions = [v for v in versions if v < batch_id]
-        if versions:
-            return _version_name(versions[-1])
-        return _SEED if self.has_seed() else None
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete snapshot (older than batch ``before`` when given)."""
-        folder = self._folder_before(before)
-        if folder is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
-
-    def commit(self, batch_id: int, rows: DataFrame) -> None:
-        """Write the snapshot of ``batch_id``; an unfinished earlier attempt is replaced.
-
-        With the default marker the snapshot counts as soon as Spark's write
-        succeeds; with a custom marker it counts only after ``publish``.
+        self.path = f"{path.rstrip('/')}/_commits"
+        self._last: dict | None = None
+
+    def last(self) -> dict | None:
+        """The newest commit. Only the first call looks at the files, as a table has one writer."""
+        if self._last is None:
+            names = [name for name in fs.child_files(self.spark, self.path) if name.endswith(".json")]
+            if names:
+                self._last = json.loads(fs.read_text(self.spark, f"{self.path}/{max(names)}"))
+        return self._last
+
+    def number(self) -> int | None:
+        """Number of the newest batch; ``SEED`` after the seed, None before."""
+        last = self.last()
+        return last["number"] if last else None
+
+    def has(self, batch_id: int) -> bool:
+        number = self.number()
+        return number is not None and batch_id <= number
+
+    def state(self, table: str):
+        """What the newest commit says about ``table``, or None."""
+        return (self.last() or {"tables": {}})["tables"].get(table)
+
+    def add(self, batch_id: int, positions: Positions, tables: dict) -> None:
+        """Commit a batch: from now on ``tables`` are in force and ``positions`` are covered."""
+        last = self.last() or {"covered": {}, "tables": {}}
+        covered = {topic: dict(known) for topic, known in last["covered"].items()}
+        for (topic, partition), (_, end) in positions.items():
+            own = covered.setdefault(topic, {})
+            own[str(partition)] = max(end, own.get(str(partition), 0))
+        commit = {"number": batch_id, "covered": covered, "tables": last["tables"] | tables}
+        fs.write_text(self.spark, f"{self.path}/{batch_id - SEED:019d}.json", json.dumps(commit))
+        self._last = commit
+
+    def not_covered(self, records: DataFrame, positions: Positions) -> DataFrame:
+        """``records`` without those below the covered positions.
+
+        A stream that starts anew from saved offsets reads again what was stored
+        after the last save. ``positions`` tells whether there is any such record;
+        if not, ``records`` is returned as it is.
         """
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.path}/{_version_name(batch_id)}")
-
-    def publish(self, batch_id: int) -> None:
-        """Make a written snapshot count, for tables with a custom completion marker."""
-        if self.marker != "_SUCCESS":
-            fs.write_marker(self.spark, f"{self.path}/{_version_name(batch_id)}/{self.marker}")
-
-
-class AppendOnlyPairs:
-    """Seen (key, visitor) pairs, appended per batch and never rewritten.
-
-    Batch ``b`` writes only its new pairs into ``<path>/batch=b``, split by
-    ``date`` so that a later batch reads just the days it touches. Reading for
-    batch ``b`` takes the complete folders of earlier batches only, so a
-    replay of ``b`` sees the same history as the first attempt.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
-        self.spark = spark
+        covered = (self.last() or {"covered": {}})["covered"]
+        ends = [(topic, partition, covered[topic][str(partition)]) for (topic, partition), (first, _) in positions.items()
+                if first < covered.get(topic, {}).get(str(partition), 0)]
+        if not ends:
+            return records
+        # one row per queue partition, so it can be broadcast
+        known = F.broadcast(self.spark.createDataFrame(ends, "_topic string, _partition int, _end long"))
+        joined = records.join(known, (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition")),
+                              "left")
+        return joined.where(F.col("_end").isNull() | (F.col("offset") >= F.col("_end"))).select(*records.columns)
+
+
+class DayTable:
+    """A table with one folder per day, of which a batch replaces only the days it touches."""
+
+    def __init__(self, log: CommitLog, root: str, name: str, schema: T.StructType, day: str = "date"):
+        self.log, self.spark = log, log.spark
+        self.name, self.schema, self.day = name, schema, day
         self.path = f"{root.rstrip('/')}/{name}"
-        self.schema = schema
-
-    def _batches(self) -> list[str]:
-        return sorted(
-            folder for folder in fs.child_dirs(self.spark, self.path)
-            if folder.startswith(_PREFIX) and fs.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"))
-
-    def is_committed(self, batch_id: int) -> bool:
-        return fs.exists(self.spark, f"{self.path}/{_version_name(batch_id)}/_SUCCESS")
+        self.columns = [f.name for f in schema.fields]
 
-    def read(self, before: int) -> DataFrame:
-        folders = [f for f in self._batches() if int(f[len(_PREFIX):]) < before]
-        if not folders:
+    def write(self, batch_id: int, rows: DataFrame) -> dict:
+        """Write the full rows of some days and return the table's state for the commit."""
+        folder = f"{self.path}/batch={batch_id}"
+        # Adaptive execution joins small days in a task and splits large ones.
+        (rows.select(*self.columns).hint("rebalance", F.col(self.day)).write.mode("overwrite")
+         .partitionBy(self.day).parquet(folder))
+        return (self.log.state(self.name) or {}) | {name: batch_id for name in fs.child_dirs(self.spark, folder)}
+
+    def read(self, days: list[str | None] | None = None) -> DataFrame:
+        """The rows in force, of all days or of those given; other folders are not even listed."""
+        days_known = self.log.state(self.name) or {}
+        if days is not None:
+            wanted = {f"{self.day}={_NO_DAY if d is None else d}" for d in days}
+            days_known = {name: batch for name, batch in days_known.items() if name in wanted}
+        if not days_known:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/{f}" for f in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        paths = [f"{self.path}/batch={batch}/{name}" for name, batch in days_known.items()]
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(*self.columns)
 
-    def commit(self, batch_id: int, rows: DataFrame) -> None:
-        cols = [f.name for f in self.schema.fields]
-        rows.select(*cols).write.mode("overwrite").partitionBy("date").parquet(
-            f"{self.path}/{_version_name(batch_id)}")
 
+class LayeredTable:
+    """A keyed table in layers: the newest layer that has a key holds its row.
 
-class DayPartitionedTable:
-    """A keyed table partitioned by ``date`` where a batch rewrites only its days.
-
-    Batch ``b`` merges the stored rows of the days it touches (read with
-    partition pruning) into a staging folder under ``_batches/batch=b``, then
-    replaces those days in the table with Spark's dynamic partition
-    overwrite and marks the batch applied. A replay of ``b`` re-applies the
-    staged days instead of merging again, so counts are never added twice; a
-    crash between staging and applying is finished by the replay. The cost of a
-    batch follows the days it touches, not the size of the table.
+    A batch writes the rows of its own keys, so the bytes written follow the keys
+    touched and not the table. To keep the layers few, a new layer takes in those
+    below it that are not larger; each row is thus rewritten a number of times
+    that grows with the logarithm of the table only.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType,
-                 day_col: str = "date"):
-        self.spark = spark
+    def __init__(self, log: CommitLog, root: str, name: str, schema: T.StructType, key: tuple[str, ...] = ("id",)):
+        self.log, self.spark = log, log.spark
+        self.name, self.schema, self.key = name, schema, list(key)
         self.path = f"{root.rstrip('/')}/{name}"
-        self.name = name
-        self.schema = schema
-        self.day_col = day_col
         self.columns = [f.name for f in schema.fields]
 
-    def _batch_dir(self, batch_id: int) -> str:
-        return f"{self.path}/_batches/{_version_name(batch_id)}"
-
-    def ensure(self, seed: DataFrame | None = None) -> None:
-        """Create the table if absent, from ``seed`` rows or empty."""
-        if fs.exists(self.spark, f"{self.path}/_seeded"):
-            return
-        if seed is None:
-            seed = self.spark.createDataFrame([], self.schema)
-        (seed.select(*self.columns).repartition(self.day_col).write.mode("overwrite")
-         .partitionBy(self.day_col).parquet(self.path))
-        fs.write_marker(self.spark, f"{self.path}/_seeded")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
-
-    def read_days(self, days: list) -> DataFrame:
-        """Stored rows of the given days; the literal day list prunes the other day folders."""
-        from pyspark.sql import functions as F
-
-        col = F.col(self.day_col)
-        known = [d for d in days if d is not None]
-        cond = col.isin(known) if known else F.lit(False)
-        if any(d is None for d in days):
-            cond = cond | col.isNull()
-        return self.read().where(cond)
-
-    def is_staged(self, batch_id: int) -> bool:
-        return fs.exists(self.spark, f"{self._batch_dir(batch_id)}/_SUCCESS")
-
-    def is_applied(self, batch_id: int) -> bool:
-        return fs.exists(self.spark, f"{self._batch_dir(batch_id)}/_APPLIED")
-
-    def is_committed(self, batch_id: int) -> bool:
-        return self.is_applied(batch_id)
-
-    def stage(self, batch_id: int, rows: DataFrame) -> None:
-        """Write the merged rows of the touched days for ``batch_id``."""
-        rows.select(*self.columns).write.mode("overwrite").parquet(self._batch_dir(batch_id))
-
-    def apply(self, batch_id: int) -> None:
-        """Replace the touched days with the staged rows, then mark the batch applied."""
-        staged = self.spark.read.schema(self.schema).parquet(self._batch_dir(batch_id))
-        # Rows of one day go to one writer, so each day folder gets one file.
-        (staged.repartition(self.day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.day_col).parquet(self.path))
-        fs.write_marker(self.spark, f"{self._batch_dir(batch_id)}/_APPLIED")
+    def _layers(self) -> list[list[int]]:
+        """Batch and rows of each layer, the oldest first."""
+        return self.log.state(self.name) or []
+
+    def _layer(self, batch: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
+
+    def _newest(self, layers: list[DataFrame]) -> DataFrame:
+        """One row per key, from the last of ``layers`` that has it."""
+        if not layers:
+            return self.spark.createDataFrame([], self.schema)
+        if len(layers) == 1:
+            return layers[0]
+        rest = [c for c in self.columns if c not in self.key]
+        rows = reduce(DataFrame.unionByName, [layer.withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers)])
+        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*rest), "_layer").alias("_row"))
+        return newest.select(*[F.col(c) if c in self.key else F.col(f"_row.{c}").alias(c) for c in self.columns])
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows in force, of all keys or of those in ``keys``, which may repeat."""
+        layers = [self._layer(batch) for batch, _ in self._layers()]
+        if keys is not None:
+            layers = [layer.join(keys.select(*self.key), self.key, "left_semi") for layer in layers]
+        return self._newest(layers)
+
+    def write(self, batch_id: int, rows: DataFrame) -> list[list[int]]:
+        """Write rows with distinct keys as the top layer and return the table's state for the commit."""
+        layers = list(self._layers())
+        rows = rows.select(*self.columns).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            size = rows.count()
+            taken, total = [], size
+            while layers and layers[-1][1] <= total:
+                taken.insert(0, layers.pop())
+                total += taken[0][1]
+            if not size:
+                return self._layers()
+            merged = self._newest([*[self._layer(batch) for batch, _ in taken], rows])
+            merged.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        finally:
+            rows.unpersist()
+        return [*layers, [batch_id, self._layer(batch_id).count() if taken else size]]

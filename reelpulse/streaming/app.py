@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelpulse.operators.decode import decode_events
 from reelpulse.operators.enrich import enrich_events
 from reelpulse.sources import fs
-from reelpulse.sources.store import last_batch
+from reelpulse.sources.store import SEED, positions_of
 from reelpulse.sources.tables import spread_for_cpu
 from reelpulse.streaming.dimensions import DimensionCache
 from reelpulse.streaming.ledger import OffsetLedger
@@ -24,16 +24,21 @@ class StreamingApp:
 
     The records may carry the archived ``batch_id``; records straight from the
     queue get the stream's own batch id. ``keep_raw`` keeps the payload text in
-    the cached batch for tasks that need fields outside the typed decode. Each micro-batch is decoded and
-    enriched once, persisted, given to every task in order, and only then is
-    the offset ledger saved. A task error fails the batch and the query, so
-    no batch is skipped; replays are absorbed by the tasks' per-batch commits.
+    the cached batch for tasks that need fields outside the typed decode. Each
+    micro-batch is decoded and enriched once, persisted, given to every task in
+    order, and only then is the offset ledger saved. A task error fails the batch
+    and the query, so no batch is skipped.
+
+    A restart with the same checkpoint replays the last batch under its number,
+    and tasks that have it skip it. A restart with a new checkpoint reads from the
+    positions of the ledger; tasks that had stored more than the ledger tells
+    then take only the records above the positions that they cover.
     """
 
     def __init__(self, spark: SparkSession, records: DataFrame, dimensions: DimensionCache,
                  tasks: list[Task], checkpoint: str, ledger: OffsetLedger | None = None,
                  now: int | None = None, tz: str = "UTC", trigger: dict | None = None,
-                 keep_raw: bool = False, concurrent_tasks: bool = False):
+                 keep_raw: bool = False):
         self.spark = spark
         self.records = records
         self.dimensions = dimensions
@@ -44,7 +49,6 @@ class StreamingApp:
         self.tz = tz
         self.trigger = trigger or {"processingTime": "10 seconds"}
         self.keep_raw = keep_raw or any(getattr(task, "needs_raw", False) for task in tasks)
-        self.concurrent_tasks = concurrent_tasks
         self.batches_seen: list[int] = []
         self.first_number: int | None = None
 
@@ -59,9 +63,8 @@ class StreamingApp:
         known = fs.child_dirs(self.spark, kept)
         if known:
             return int(known[0])
-        stores = [part for owner in (*self.tasks, self.ledger) if owner is not None
-                  for part in vars(owner).values() if hasattr(part, "path")]
-        first = 1 + max((last_batch(self.spark, store.path) for store in stores), default=-1)
+        logs = [owner.log for owner in (*self.tasks, self.ledger) if hasattr(owner, "log")]
+        first = 1 + max((log.number() for log in logs if log.number() is not None), default=SEED)
         fs.write_marker(self.spark, f"{kept}/{first}/_SUCCESS")
         return first
 
@@ -77,38 +80,16 @@ class StreamingApp:
                                  video_rows=n_videos, topic_rows=n_topics)
         enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._run_tasks(enriched, batch_id)
+            positions = positions_of(enriched)
+            for task in self.tasks:
+                log = getattr(task, "log", None)
+                task.run(log.not_covered(enriched, positions) if log else enriched, batch_id, self.now, positions)
             if self.ledger is not None:
-                self.ledger.publish(batch_id)
+                self.ledger.save(enriched, batch_id)
             self.batches_seen.append(batch_id)
         finally:
             enriched.unpersist()
 
-    def _run_tasks(self, enriched: DataFrame, batch_id: int) -> None:
-        """Run the tasks and write the ledger snapshot; the caller publishes it after.
-
-        Tasks run in order, or side by side when ``concurrent_tasks`` is set:
-        they write separate tables and each skips a batch it has stored, so
-        concurrency changes neither the result nor the replay guarantees. The
-        ledger snapshot (computed from the cached batch, which keeps every
-        record) is written alongside but only counts once published, after
-        every task has succeeded; the first task error fails the batch.
-        """
-        steps = [lambda task=task: task.run(enriched, batch_id, self.now) for task in self.tasks]
-        if self.ledger is not None:
-            steps.append(lambda: self.ledger.stage(enriched, batch_id))
-        if not self.concurrent_tasks or len(steps) < 2:
-            for step in steps:
-                step()
-            return
-        from concurrent.futures import ThreadPoolExecutor
-
-        enriched.count()
-        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-            futures = [pool.submit(step) for step in steps]
-            for future in futures:
-                future.result()
-
     def start(self, query_name: str | None = None) -> StreamingQuery:
         writer = (self.records.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", self.checkpoint)

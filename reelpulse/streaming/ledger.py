@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.archive import ledger_id
-from reelpulse.operators.merge import merge_ledger
 from reelpulse.schemas import OFFSETS_SCHEMA
-from reelpulse.sources.store import VersionedTable
+from reelpulse.sources.store import SEED, CommitLog, LayeredTable
 
 
 def batch_ranges(records: DataFrame) -> DataFrame:
@@ -31,41 +30,43 @@ def batch_ranges(records: DataFrame) -> DataFrame:
 
 
 class OffsetLedger:
-    """Saves partition ranges after all tasks of a batch have stored their rows.
-
-    A batch's snapshot may be written while the tasks run (``stage``) but it
-    only counts once ``publish`` marks it, which happens after every task has
-    stored; ``save`` does both in order.
-    """
+    """Saves partition ranges after all tasks of a batch have stored their rows."""
 
     name = "offsets"
-    marker = "_PUBLISHED"
 
-    def __init__(self, table: VersionedTable):
-        self.table = table
+    def __init__(self, log: CommitLog, root: str):
+        self.log = log
+        self.table = LayeredTable(log, root, self.name, OFFSETS_SCHEMA)
 
     @classmethod
     def create(cls, spark, root: str, seed: DataFrame | None = None) -> "OffsetLedger":
-        table = VersionedTable(spark, root, cls.name, OFFSETS_SCHEMA, marker=cls.marker)
-        if seed is not None:
-            seed = seed.select("id", "topic", F.col("partition").cast("bigint").alias("partition"),
-                               "fromOffset", "untilOffset")
-        table.ensure(seed)
-        return cls(table)
-
-    def stage(self, records: DataFrame, batch_id: int) -> None:
-        """Write the batch's ledger snapshot without making it count yet."""
-        if self.table.is_committed(batch_id):
-            return
-        merged = merge_ledger(self.table.read(before=batch_id), batch_ranges(records))
-        self.table.commit(batch_id, merged)
-
-    def publish(self, batch_id: int) -> None:
-        self.table.publish(batch_id)
+        """Open the ledger under ``root``; a new one starts with the rows of ``seed``."""
+        ledger = cls(CommitLog(spark, f"{root.rstrip('/')}/{cls.name}"), root)
+        if ledger.log.number() is None:
+            rows = {} if seed is None else {cls.name: ledger.table.write(SEED, seed.withColumn(
+                "partition", F.col("partition").cast("bigint")))}
+            ledger.log.add(SEED, {}, rows)
+        return ledger
 
     def save(self, records: DataFrame, batch_id: int) -> None:
-        self.stage(records, batch_id)
-        self.publish(batch_id)
+        """Set the ranges of the partitions that the batch has records of; others keep theirs."""
+        if not self.log.has(batch_id):
+            self.log.add(batch_id, {}, {self.name: self.table.write(batch_id, batch_ranges(records))})
+
+    def start_partitions(self, ends: DataFrame) -> None:
+        """Give partitions without a saved row their present end as position.
+
+        ``ends`` has ``topic``, ``partition`` and ``untilOffset``, one row for each
+        partition of the subscribed topics. Without a row of its own, a partition
+        that stays idle would start at a later end after the next restart, and
+        what had arrived in between would be lost.
+        """
+        partition = F.col("partition").cast("bigint")
+        rows = ends.select(ledger_id(F.col("topic"), partition).alias("id"), "topic", partition.alias("partition"),
+                           F.col("untilOffset").alias("fromOffset"), "untilOffset")
+        new = rows.join(self.read(), "id", "left_anti")
+        number = self.log.number() + 1
+        self.log.add(number, {}, {self.name: self.table.write(number, new)})
 
     def read(self) -> DataFrame:
         return self.table.read()

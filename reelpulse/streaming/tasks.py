@@ -1,16 +1,16 @@
 """Tasks fed with each enriched micro-batch.
 
-Every task stores into its own table(s) and skips a batch it has already
-stored, so a replayed batch id, or a restart after a failure between two
-tasks, never applies a batch twice.
+Every task commits a batch once, with the queue positions that it covers. So a
+replayed batch, or a restart between two tasks, never applies a record twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from reelpulse.operators import merge as merges
 from reelpulse.operators.metrics import content_clicks, content_event_filter, home_click_filter, home_clicks
 from reelpulse.operators.users import user_records
 from reelpulse.schemas import CONTENT_CLICKS_SCHEMA, HOME_CLICKS_SCHEMA, PLACED_RECORDS_SCHEMA, USER_RECORDS_SCHEMA
-from reelpulse.sources.store import AppendOnlyPairs, DayPartitionedTable, VersionedTable
+from reelpulse.sources.store import SEED, CommitLog, DayTable, LayeredTable, Positions, positions_of
 
 ADDITIVE, EXACT = "additive", "exact"
 
@@ -33,17 +33,32 @@ PAIRS_SCHEMA = T.StructType([
 class Task:
     """A step run on each enriched micro-batch.
 
-    ``now`` is the clock that dates events without a client time; audit
-    columns such as ``addtime`` and ``uptime`` always take the wall clock.
+    A task writes the batch's rows in ``store`` and returns the new state of its
+    tables; ``run`` then commits them together in the task's ``log``. ``now`` is
+    the clock that dates events without a client time; audit columns such as
+    ``addtime`` and ``uptime`` always take the wall clock.
     """
 
     name = "task"
     # Whether the task reads the raw payload text (``value``) of the batch.
     needs_raw = False
+    log: CommitLog
 
-    def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
+    def store(self, enriched: DataFrame, batch_id: int, now: int | None) -> dict:
         raise NotImplementedError
 
+    def run(self, enriched: DataFrame, batch_id: int, now: int | None, positions: Positions | None = None) -> None:
+        """Store the batch unless it is stored; ``positions`` are those of ``enriched``, if known."""
+        if self.log.has(batch_id):
+            return
+        tables = self.store(enriched, batch_id, now)
+        self.log.add(batch_id, positions_of(enriched) if positions is None else positions, tables)
+
+    def _seed(self, table: DayTable | LayeredTable, seed: DataFrame | None) -> None:
+        """Create the table from ``seed``, or empty, if the task has not stored anything yet."""
+        if self.log.number() is None:
+            self.log.add(SEED, {}, {} if seed is None else {table.name: table.write(SEED, seed)})
+
 
 class DailyCountsTask(Task):
     """Daily views and visitors merged into a keyed table.
@@ -61,9 +76,10 @@ class DailyCountsTask(Task):
         self.name = table_name or f"{kind}_clicks"
         schema = HOME_CLICKS_SCHEMA if kind == "home" else CONTENT_CLICKS_SCHEMA
         self.key_cols = ["date", "cid"] if kind == "home" else ["date", "cid", "name", "nameId"]
-        self.table = DayPartitionedTable(spark, root, self.name, schema)
-        self.table.ensure(seed)
-        self.pairs = AppendOnlyPairs(spark, root, f"{self.name}_visitors", PAIRS_SCHEMA) if mode == EXACT else None
+        self.log = CommitLog(spark, f"{root.rstrip('/')}/{self.name}")
+        self.table = DayTable(self.log, root, self.name, schema)
+        self.pairs = LayeredTable(self.log, root, f"{self.name}_visitors", PAIRS_SCHEMA, ("id", "visitor", "date"))
+        self._seed(self.table, seed)
 
     def _per_batch(self, enriched: DataFrame) -> DataFrame:
         if self.kind == "home":
@@ -82,46 +98,29 @@ class DailyCountsTask(Task):
         return rows.select(surrogate_id(composite_key(*self.key_cols)).alias("id"), *self.key_cols,
                            merges.visitor_key(F.col("uuid")).alias("visitor"))
 
-    def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
-        if self.table.is_applied(batch_id):
-            return
+    def store(self, enriched: DataFrame, batch_id: int, now: int | None) -> dict:
         if self.mode == ADDITIVE:
-            if not self.table.is_staged(batch_id):
-                delta = merges.sum_batches(self._per_batch(enriched), self.key_cols)
-                self._stage(batch_id, delta)
-            self.table.apply(batch_id)
-            return
-        staged, pairs_done = self.table.is_staged(batch_id), self.pairs.is_committed(batch_id)
-        if not (staged and pairs_done):
-            visits = self._visits(enriched)
-            days = visits.select("date").distinct()
-            seen = self.pairs.read(before=batch_id).join(days, "date", "left_semi")
-            new_pairs = (visits.select("id", "visitor", "date").distinct()
-                         .join(seen, ["id", "visitor", "date"], "left_anti")
-                         .persist(StorageLevel.MEMORY_AND_DISK))
-            try:
-                if not staged:
-                    amounts = visits.groupBy("id", *self.key_cols).agg(F.count(F.lit(1)).alias("amount"))
-                    new_uv = new_pairs.groupBy("id").agg(F.count(F.lit(1)).alias("uv"))
-                    delta = amounts.join(new_uv, "id", "left").select(
-                        "id", *self.key_cols, F.coalesce(F.col("uv"), F.lit(0)).cast("bigint").alias("uv"),
-                        F.col("amount").cast("bigint"))
-                    self._stage(batch_id, delta)
-                if not pairs_done:
-                    self.pairs.commit(batch_id, new_pairs)
-            finally:
-                new_pairs.unpersist()
-        self.table.apply(batch_id)
-
-    def _stage(self, batch_id: int, delta: DataFrame) -> None:
-        """Merge the batch into the stored rows of the days it touches and stage them."""
+            return {self.table.name: self._merged(batch_id, merges.sum_batches(self._per_batch(enriched), self.key_cols))}
+        visits = self._visits(enriched)
+        pairs = visits.select("id", "visitor", "date").distinct()
+        new_pairs = pairs.join(self.pairs.read(pairs), self.pairs.key, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            amounts = visits.groupBy("id", *self.key_cols).agg(F.count(F.lit(1)).alias("amount"))
+            new_uv = new_pairs.groupBy("id").agg(F.count(F.lit(1)).alias("uv"))
+            delta = amounts.join(new_uv, "id", "left").select(
+                "id", *self.key_cols, F.coalesce(F.col("uv"), F.lit(0)).cast("bigint").alias("uv"),
+                F.col("amount").cast("bigint"))
+            return {self.table.name: self._merged(batch_id, delta), self.pairs.name: self.pairs.write(batch_id, new_pairs)}
+        finally:
+            new_pairs.unpersist()
+
+    def _merged(self, batch_id: int, delta: DataFrame) -> dict:
+        """Merge the batch into the stored rows of the days it touches and write those days."""
         delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # A micro-batch touches a handful of days (today and late ones), so
-            # the list is small; as literals they prune the stored day folders.
+            # A micro-batch touches a handful of days (today and late ones), so the list is small.
             days = [row["date"] for row in delta.select("date").distinct().collect()]
-            state = self.table.read_days(days)
-            self.table.stage(batch_id, merges.merge_daily_counts(state, delta, self.key_cols))
+            return self.table.write(batch_id, merges.merge_daily_counts(self.table.read(days), delta, self.key_cols))
         finally:
             delta.unpersist()
 
@@ -143,27 +142,30 @@ class UserRecordsTask(Task):
                  table_name: str = "user_records"):
         self.mode = mode
         self.name = table_name
-        self.table = VersionedTable(spark, root, table_name, USER_RECORDS_SCHEMA)
-        self.table.ensure(seed)
-        if mode == EXACT:
-            self.seed = self.table
-            self.table = VersionedTable(spark, root, f"{table_name}_log", PLACED_RECORDS_SCHEMA)
-            self.table.ensure()
-
-    def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
-        if self.table.is_committed(batch_id):
-            return
-        state = self.table.read(before=batch_id)
+        self.log = CommitLog(spark, f"{root.rstrip('/')}/{table_name}")
+        self.table = LayeredTable(self.log, root, table_name, USER_RECORDS_SCHEMA)
+        self.recorded = LayeredTable(self.log, root, f"{table_name}_log", PLACED_RECORDS_SCHEMA)
+        self._seed(self.table, seed)
+
+    def store(self, enriched: DataFrame, batch_id: int, now: int | None) -> dict:
         if self.mode == ADDITIVE:
             per_batch = user_records(enriched, now=now, extra_keys=("batch_id",))
-            merged = merges.merge_user_records(state, merges.fold_user_batches(per_batch))
-        else:
-            merged = merges.combine_user_records(state, user_records(enriched, now=now, with_positions=True))
-        self.table.commit(batch_id, merged)
+            return self._merged(self.table, batch_id, merges.fold_user_batches(per_batch), merges.merge_user_records)
+        placed = user_records(enriched, now=now, with_positions=True)
+        return self._merged(self.recorded, batch_id, placed, merges.combine_user_records)
+
+    def _merged(self, table: LayeredTable, batch_id: int, delta: DataFrame,
+                merge: Callable[[DataFrame, DataFrame], DataFrame]) -> dict:
+        """Merge the batch into the rows of its own devices and write those rows."""
+        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return {table.name: table.write(batch_id, merge(table.read(delta), delta))}
+        finally:
+            delta.unpersist()
 
     def read(self) -> DataFrame:
         if self.mode == EXACT:
-            return merges.merge_user_records_exact(self.seed.read(), self.table.read())
+            return merges.merge_user_records_exact(self.table.read(), self.recorded.read())
         return self.table.read()
 
 
@@ -172,22 +174,24 @@ class ConsoleTask(Task):
 
     name = "console"
 
-    def __init__(self, root: str, columns: tuple[str, ...] | None = None):
+    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] | None = None):
         self.path = f"{root.rstrip('/')}/console"
+        self.log = CommitLog(spark, self.path)
         self.columns = columns
 
-    def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
+    def store(self, enriched: DataFrame, batch_id: int, now: int | None) -> dict:
         rows = enriched.select(*self.columns) if self.columns else enriched
         rows.select(encode_events(rows).alias("value")).write.mode("overwrite").text(
             f"{self.path}/batch={batch_id:019d}")
+        return {}
 
 
 class CustomTask(Task):
     """A user-supplied transform whose result is merged into a named keyed table.
 
     ``transform`` maps the enriched batch to rows of ``schema`` keyed by
-    ``key``; ``merge`` combines the stored rows with the batch's rows (by
-    default the batch's rows overwrite stored rows with the same key).
+    ``key``; ``merge`` combines the batch's rows with the stored rows of the same
+    keys (by default it replaces them). Stored rows of other keys stay as they are.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str,
@@ -196,18 +200,16 @@ class CustomTask(Task):
         self.name = name
         self.transform = transform
         self.key = key
-        self.merge = merge or self._overwrite
-        self.table = VersionedTable(spark, root, name, schema)
-        self.table.ensure()
+        self.merge = merge or (lambda stored, changed: changed)
+        self.log = CommitLog(spark, f"{root.rstrip('/')}/{name}")
+        self.table = LayeredTable(self.log, root, name, schema, (key,))
 
-    def _overwrite(self, state: DataFrame, delta: DataFrame) -> DataFrame:
-        return state.join(delta.select(self.key), self.key, "left_anti").unionByName(delta)
-
-    def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
-        if self.table.is_committed(batch_id):
-            return
-        delta = self.transform(enriched)
-        self.table.commit(batch_id, self.merge(self.table.read(before=batch_id), delta))
+    def store(self, enriched: DataFrame, batch_id: int, now: int | None) -> dict:
+        delta = self.transform(enriched).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return {self.name: self.table.write(batch_id, self.merge(self.table.read(delta), delta))}
+        finally:
+            delta.unpersist()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -222,20 +224,21 @@ ARCHIVE_COLUMNS = (
 class ArchiveTask(Task):
     """Enriched events written to day folders; corrupt records to a quarantine folder.
 
-    Each micro-batch writes its own sub-folder under each day with dynamic
-    partition overwrite, so rewriting a batch replaces its rows instead of
-    adding them.
+    Each micro-batch writes its own sub-folder under each day. Rewriting a batch
+    replaces its rows, and ``read`` leaves out batches that were never committed.
     """
 
     name = "archive"
     needs_raw = True
 
-    def __init__(self, root: str, columns: tuple[str, ...] = ARCHIVE_COLUMNS):
+    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = ARCHIVE_COLUMNS):
+        self.spark = spark
+        self.log = CommitLog(spark, f"{root.rstrip('/')}/archive")
         self.events_path = f"{root.rstrip('/')}/archive/events"
         self.quarantine_path = f"{root.rstrip('/')}/archive/quarantine"
         self.columns = columns
 
-    def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
+    def store(self, enriched: DataFrame, batch_id: int, now: int | None) -> dict:
         stamp = F.lit(batch_id).cast("bigint").alias("stream_batch")
         good = enriched.where(~F.col("corrupt")).select(*self.columns, stamp)
         (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -243,6 +246,22 @@ class ArchiveTask(Task):
         bad = enriched.where(F.col("corrupt")).select("topic", "partition", "offset", "batch_id", "value", stamp)
         (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("stream_batch").parquet(self.quarantine_path))
+        return {"runs": with_run(self.log.state("runs") or [], batch_id)}
+
+    def read(self) -> DataFrame:
+        """The archived events of all committed batches, with ``date`` kept as text."""
+        runs = self.log.state("runs") or []
+        if not runs:
+            return self.spark.createDataFrame([], ARCHIVE_SCHEMA).select(*self.columns)
+        committed = reduce(Column.__or__, [F.col("stream_batch").between(first, last) for first, last in runs])
+        return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.events_path).where(committed).select(*self.columns)
+
+
+def with_run(runs: list[list[int]], batch_id: int) -> list[list[int]]:
+    """Add a batch to runs of consecutive batch numbers, each given by its first and last."""
+    if runs and runs[-1][1] == batch_id - 1:
+        return [*runs[:-1], [runs[-1][0], batch_id]]
+    return [*runs, [batch_id, batch_id]]
 
 
 ARCHIVE_SCHEMA = T.StructType([
@@ -293,14 +312,11 @@ class CatalogueAuditTask(Task):
     name = "catalogue_audit"
 
     def __init__(self, spark: SparkSession, root: str, cache):
-        self.spark = spark
         self.cache = cache
-        self.table = VersionedTable(spark, root, self.name, CATALOGUE_AUDIT_SCHEMA)
-        self.table.ensure()
+        self.log = CommitLog(spark, f"{root.rstrip('/')}/{self.name}")
+        self.table = LayeredTable(self.log, root, self.name, CATALOGUE_AUDIT_SCHEMA, ("stream_batch",))
 
-    def run(self, enriched: DataFrame, batch_id: int, now: int | None) -> None:
-        if self.table.is_committed(batch_id):
-            return
+    def store(self, enriched: DataFrame, batch_id: int, now: int | None) -> dict:
         counts = enriched.agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("videoHit")).alias("video_hits"),
@@ -313,7 +329,7 @@ class CatalogueAuditTask(Task):
             F.lit(self.cache.video_rows).cast("bigint").alias("video_rows"),
             F.lit(self.cache.topic_rows).cast("bigint").alias("topic_rows"),
             "events", "video_hits", "topic_hits")
-        self.table.commit(batch_id, self.table.read(before=batch_id).unionByName(row))
+        return {self.name: self.table.write(batch_id, row)}
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -76,27 +76,46 @@ def test_exact_user_records_do_not_depend_on_batching(spark, scratch_dir, stored
     assert found[0] and found[0] == found[1] == found[2]
 
 
-def test_staged_but_unapplied_batch_is_finished_once(spark, scratch_dir):
+def test_written_but_uncommitted_batch_counts_once(spark, scratch_dir):
     events = _enriched(spark)
     clean = DailyCountsTask(spark, f"{scratch_dir}/clean", "content", ADDITIVE)
     clean.run(events, 0, NOW)
     clean.run(events, 1, NOW)
     crashed = DailyCountsTask(spark, f"{scratch_dir}/crashed", "content", ADDITIVE)
     crashed.run(events, 0, NOW)
-    # Stage batch 1 without applying it, as if the job died in between.
-    from reelpulse.operators import merge as merges
-
-    crashed._stage(1, merges.sum_batches(crashed._per_batch(events), crashed.key_cols))
-    assert crashed.table.is_staged(1) and not crashed.table.is_applied(1)
+    cols = ["id", "uv", "amount"]
+    before = _rows(crashed.read(), cols)
+    # Write batch 1 without committing it, as if the job died in between.
+    crashed.store(events, 1, NOW)
+    crashed = DailyCountsTask(spark, f"{scratch_dir}/crashed", "content", ADDITIVE)
+    assert _rows(crashed.read(), cols) == before
     crashed.run(events, 1, NOW)
     crashed.run(events, 1, NOW)
-    cols = ["id", "uv", "amount"]
     assert _rows(crashed.read(), cols) == _rows(clean.read(), cols)
 
 
-def test_stored_day_read_prunes_partitions(spark, scratch_dir):
+def test_batch_writes_only_the_days_it_touches(spark, scratch_dir):
     events = _enriched(spark)
     task = DailyCountsTask(spark, scratch_dir, "home", ADDITIVE)
     task.run(events, 0, NOW)
-    plan = task.table.read_days(["20191021"])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date" in plan and "20191021" in plan.split("PartitionFilters")[1][:200]
+    other_day = events.withColumn("date", F.lit("20200101"))
+    task.run(other_day, 1, NOW)
+    assert task.log.state(task.name) == {"date=20191021": 0, "date=20200101": 1}
+    files = task.table.read(["20191021"]).inputFiles()
+    assert files and all("date=20191021" in name for name in files)
+
+
+def test_device_batch_writes_only_its_devices(spark, scratch_dir):
+    seed = user_records(_enriched(spark), now=NOW).limit(1).select("*")
+    many = spark.range(1000).select(F.md5(F.col("id").cast("string")).alias("id"), F.col("id").cast("string").alias("uuid"))
+    seed = seed.drop("id", "uuid").crossJoin(many)
+    task = UserRecordsTask(spark, scratch_dir, ADDITIVE, seed=seed)
+    task.run(_enriched(spark), 0, NOW)
+    assert task.log.state(task.name) == [[-1, 1000], [0, 3]]
+    known = {r["uuid"]: r["click"] for r in task.read().collect()}
+    assert len(known) == 1003
+    task.run(_enriched(spark), 1, NOW)
+    # the new layer takes in the one of its size below, and the large one stays
+    assert task.log.state(task.name) == [[-1, 1000], [1, 3]]
+    assert {r["uuid"]: r["click"] for r in task.read().collect()} == known | {
+        uuid: 2 * known[uuid] for uuid in ("u1", "u2", "null")}

@@ -8,7 +8,6 @@ from reelpulse.operators.console import console_json
 from reelpulse.operators.decode import decode_events
 from reelpulse.operators.dimensions import topic_dim_load, video_dim_load
 from reelpulse.operators.enrich import enrich_events
-from reelpulse.plans.jobs import read_event_archive
 from reelpulse.streaming.tasks import ArchiveTask
 
 from tests.test_golden import EVENTS, NOW, TOPICS, VIDEOS, _records
@@ -40,11 +39,13 @@ def test_console_json_writes_back_enrichment(spark):
 
 def test_archive_replay_replaces_the_batch(spark, scratch_dir):
     enriched = _enriched_raw(spark)
-    task = ArchiveTask(scratch_dir)
+    task = ArchiveTask(spark, scratch_dir)
     task.run(enriched, 0, NOW)
-    once = sorted(map(tuple, read_event_archive(spark, task.events_path).collect()))
-    task.run(enriched, 0, NOW)
-    again = sorted(map(tuple, read_event_archive(spark, task.events_path).collect()))
+    once = sorted(map(tuple, task.read().collect()))
+    # as if the job had died before its commit, and started again
+    retried = ArchiveTask(spark, scratch_dir)
+    retried.store(enriched, 0, NOW)
+    again = sorted(map(tuple, task.read().collect()))
     assert once == again
     assert len(once) == enriched.where(~F.col("corrupt")).count()
     quarantined = spark.read.parquet(task.quarantine_path)
