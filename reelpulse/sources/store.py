@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from reelpulse.sources import fs
 
 SEED = -1
+# A batch of daily counts is small; more tasks would only cost time.
+MOST_WRITERS = 64
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 # First offset and end of what a batch holds of each queue partition.
@@ -107,8 +109,9 @@ class DayTable:
     def write(self, batch_id: int, rows: DataFrame) -> dict:
         """Write the full rows of some days and return the table's state for the commit."""
         folder = f"{self.path}/batch={batch_id}"
-        # Adaptive execution joins small days in a task and splits large ones.
-        (rows.select(*self.columns).hint("rebalance", F.col(self.day)).write.mode("overwrite")
+        # Ranges of day and row: a task takes several small days, and a large day is shared out.
+        writers = min(MOST_WRITERS, self.spark.sparkContext.defaultParallelism)
+        (rows.select(*self.columns).repartitionByRange(writers, self.day, self.columns[0]).write.mode("overwrite")
          .partitionBy(self.day).parquet(folder))
         return (self.log.state(self.name) or {}) | {name: batch_id for name in fs.child_dirs(self.spark, folder)}
 
