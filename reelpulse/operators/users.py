@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions import non_empty, now_millis, surrogate_id
+from reelpulse.functions import lenient_bigint, lenient_boolean, non_empty, now_millis, surrogate_id
 from reelpulse.schemas import USER_ACTIONS, USER_RECORDS_SCHEMA
 
 # Profile columns copied from the earliest event, with their event source.
@@ -87,3 +87,30 @@ def user_records(events: DataFrame, now: int | None = None, extra_keys: tuple[st
     if with_positions:
         cols += [F.coalesce(F.col("_latestVip"), F.lit(False)).alias("latestVip"), "firstAt", "lastAt"]
     return grouped.select(*cols)
+
+
+# Attributes that devices report but their activity records don't hold, and what stands for a missing one.
+DEVICE_ATTRIBUTES = (
+    ("eth0Mac", "string", "null"), ("dpi", "bigint", -1), ("cpuCnt", "bigint", -1), ("cpuName", "string", "null"),
+    ("touch", "boolean", False), ("largeMem", "bigint", -1), ("limitMem", "bigint", -1), ("screen", "string", None),
+    ("verName", "string", None), ("bdCpu", "string", None), ("deviceName", "string", None),
+)
+
+
+def device_attributes(events: DataFrame, now: int | None = None) -> DataFrame:
+    """Hardware and software of each device, from the event that gives its record the profile.
+
+    ``events`` are decoded events with the payload text in ``value``. The
+    attributes all come from the device's earliest event, even where a later one
+    has more of them.
+    """
+    schema = ", ".join(f"{name} string" for name, _, _ in DEVICE_ATTRIBUTES)
+    active = user_activity(events, now=now).select(
+        "uuid", "t", "topic", "partition", "offset", F.from_json("value", schema).alias("_a"))
+    first = active.groupBy("uuid").agg(F.min_by("_a", _order_key()).alias("_a"))
+    read = {"string": F.col, "bigint": lenient_bigint, "boolean": lenient_boolean}
+    columns = []
+    for name, kind, missing in DEVICE_ATTRIBUTES:
+        value = read[kind](f"_a.{name}")
+        columns.append((value if missing is None else F.coalesce(value, F.lit(missing).cast(kind))).alias(name))
+    return first.select(surrogate_id(F.col("uuid")).alias("id"), "uuid", *columns)

@@ -1,82 +1,21 @@
-"""Catalogue of the batch reports by name, for tools that run them all."""
+"""Finds a job by its name, and tells which columns no expected table can state."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from reelpulse.plans import core, jobs, reports, streams
 
-REPORTS = {
-    "decode_events": core.decode_events,
-    "malformed_events": core.malformed_events,
-    "video_dim_load": core.video_dim_load,
-    "topic_dim_load": core.topic_dim_load,
-    "enrich_event_stream": core.enrich_event_stream,
-    "home_clicks_daily": core.home_clicks_daily,
-    "content_clicks_daily": core.content_clicks_daily,
-    "user_records_batch": core.user_records_batch,
-    "hourly_traffic": reports.hourly_traffic,
-    "late_event_report": reports.late_event_report,
-    "offset_gap_check": reports.offset_gap_check,
-    "duplicate_delivery_report": reports.duplicate_delivery_report,
-    "dedup_event_log": reports.dedup_event_log,
-    "consumer_lag": reports.consumer_lag,
-    "resume_from_offsets": reports.resume_from_offsets,
-    "sampled_events": reports.sampled_events,
-    "traffic_anomaly_detection": reports.traffic_anomaly_detection,
-    "payload_field_profile": reports.payload_field_profile,
-    "schema_drift_report": reports.schema_drift_report,
-    "surrogate_key_audit": reports.surrogate_key_audit,
-    "device_model_mix": reports.device_model_mix,
-    "geo_activity": reports.geo_activity,
-    "ip_device_fanout": reports.ip_device_fanout,
-    "shared_device_ids": reports.shared_device_ids,
-    "session_summary": reports.session_summary,
-    "page_transitions": reports.page_transitions,
-    "user_profile_changes": reports.user_profile_changes,
-    "daily_active_devices": reports.daily_active_devices,
-    "vip_share_daily": reports.vip_share_daily,
-    "channel_activity": reports.channel_activity,
-    "version_adoption_daily": reports.version_adoption_daily,
-    "section_click_share": reports.section_click_share,
-    "click_to_play_funnel": reports.click_to_play_funnel,
-    "category_daily_actions": reports.category_daily_actions,
-    "enrichment_coverage": reports.enrichment_coverage,
-    "late_day_corrections": reports.late_day_corrections,
-    "catalog_unwatched_videos": reports.catalog_unwatched_videos,
-    "views_by_video_attributes": reports.views_by_video_attributes,
-    "actor_popularity": reports.actor_popularity,
-    "topic_engagement_daily": reports.topic_engagement_daily,
-    "top_titles_daily": reports.top_titles_daily,
-    "play_conversion_by_title": reports.play_conversion_by_title,
-    "watch_time_by_title": reports.watch_time_by_title,
-    "approx_daily_visitors": reports.approx_daily_visitors,
-    "approx_watch_time_quantiles": reports.approx_watch_time_quantiles,
-    "heavy_hitter_titles": reports.heavy_hitter_titles,
-    "new_vs_returning_daily": reports.new_vs_returning_daily,
-    "dormant_users": reports.dormant_users,
-    "user_activity_streaks": reports.user_activity_streaks,
-    "retention_cohorts": reports.retention_cohorts,
-    "active_user_profiles": reports.active_user_profiles,
-    "distinct_concat_sql": reports.distinct_concat_sql,
-    "stored_counts_reconcile": reports.stored_counts_reconcile,
-    "video_rank": reports.video_rank,
-    "home_click_job": jobs.home_click_job,
-    "content_click_job": jobs.content_click_job,
-    "user_record_job": jobs.user_record_job,
-    "offset_ledger_job": jobs.offset_ledger_job,
-    "exact_home_clicks": jobs.exact_home_clicks,
-    "exact_content_clicks": jobs.exact_content_clicks,
-    "exact_user_records": jobs.exact_user_records,
-    "streaming_app_run": jobs.streaming_app_run,
-    "console_event_log": jobs.console_event_log,
-    "event_archive_write": jobs.event_archive_write,
-    "daily_counts_backfill": jobs.daily_counts_backfill,
-    "throttled_intake": jobs.throttled_intake,
-    "custom_job_run": jobs.custom_job_run,
-    "stream_dedup_payloads": streams.stream_dedup_payloads,
-    "stream_active_devices_sliding": streams.stream_active_devices_sliding,
-    "stream_session_windows": streams.stream_session_windows,
-    "stream_windowed_plays": streams.stream_windowed_plays,
-}
+
+def job(name: str) -> Callable[..., DataFrame]:
+    """The job called ``name``, a function of ``(spark, root)``."""
+    for module in (core, reports, jobs, streams):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
 
 # Columns holding wall-clock readings, which no fixed expected table can state.
 _CLOCK = ("addtime", "uptime")

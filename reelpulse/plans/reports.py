@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from reelpulse import sources
 from reelpulse.functions import register_sql_functions
-from reelpulse.operators import archive, devices, engagement, lifecycle, payload, titles
+from reelpulse.functions.scalars import utc_day
+from reelpulse.operators import archive, audience, devices, engagement, lifecycle, payload, titles, users
+from reelpulse.operators.enrich import stamp_event_date
 from reelpulse.operators.metrics import content_clicks
 from reelpulse.operators.users import user_records
 from reelpulse.plans.inputs import ARCHIVE_CLOCK_MS, decoded_events, enriched_events, videos
@@ -147,6 +149,23 @@ def section_click_share(spark: SparkSession, root: str) -> DataFrame:
     return engagement.section_click_share(enriched_events(spark, root))
 
 
+def play_attribution(spark: SparkSession, root: str, now: int = ARCHIVE_CLOCK_MS) -> DataFrame:
+    """Plays per day and the home-screen section that the viewer had last clicked."""
+    return audience.play_attribution(stamp_event_date(decoded_events(spark, root), now))
+
+
+def rolling_active_devices(spark: SparkSession, root: str, now: int = ARCHIVE_CLOCK_MS) -> DataFrame:
+    """Devices active per day, per 7 and per 30 days, and how often monthly users return."""
+    span = sources.event_log(spark, root).agg(F.min("ts").alias("first"), F.max("ts").alias("last")).select(
+        utc_day("first").alias("first"), utc_day("last").alias("last"))
+    return audience.rolling_active_devices(stamp_event_date(decoded_events(spark, root), now), span)
+
+
+def device_attributes(spark: SparkSession, root: str, now: int = ARCHIVE_CLOCK_MS) -> DataFrame:
+    """Hardware and software attributes of each device in the archive."""
+    return users.device_attributes(decoded_events(spark, root, keep_raw=True), now=now)
+
+
 def click_to_play_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Devices that clicked, opened a detail page and played, per day."""
     return engagement.click_to_play_funnel(enriched_events(spark, root))

@@ -12,6 +12,5 @@ NAMES = reference_sql_names()
 
 @pytest.mark.parametrize("name", NAMES)
 def test_report_matches_reference_sql(spark, sf001, duck_sf001, name):
-    job = registry.REPORTS[name]
-    df = job(spark, sf001)
+    df = registry.job(name)(spark, sf001)
     assert_same_rows(df, duck_sf001, reference_sql(name), ignore=registry.UNFIXED_COLUMNS.get(name, ()))
