@@ -16,20 +16,20 @@ from pyspark.sql import types as T
 from reelpulse.functions import lenient_bigint, lenient_boolean
 from reelpulse.schemas import PAYLOAD_FIELDS, RECORD_COLUMNS
 
-_CORRUPT_FIELD = "_corrupt_record"
+CORRUPT_FIELD = "_corrupt_record"
 
 PAYLOAD_TEXT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name, _ in PAYLOAD_FIELDS]
-    + [T.StructField(_CORRUPT_FIELD, T.StringType())]
+    + [T.StructField(CORRUPT_FIELD, T.StringType())]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT_FIELD,
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def parse_payload(value: Column) -> Column:
     """The payload as a struct of text fields plus the corrupt-record text."""
-    return F.from_json(value, PAYLOAD_TEXT_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(value, PAYLOAD_TEXT_SCHEMA, JSON_OPTIONS)
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -64,7 +64,7 @@ def corrupt_flag(value: Column, parsed: Column) -> Column:
     bad_rectime = rectime.isNotNull() & (
         ~rectime.rlike(_INTEGER_TEXT) | rectime.try_cast("bigint").isNull())
     return (value.isNull() | parsed.isNull()
-            | parsed.getField(_CORRUPT_FIELD).isNotNull() | bad_rectime
+            | parsed.getField(CORRUPT_FIELD).isNotNull() | bad_rectime
             | ~is_one_json_value(value))
 
 
@@ -89,16 +89,25 @@ def decode_events(records: DataFrame, keep_raw: bool = False,
     return flagged.select(*[F.col(c) for c in keep], *payload_cols, F.col("corrupt"), *raw)
 
 
+def json_object(value: Column) -> Column:
+    """The payload as a map of field to text, or NULL unless it is exactly one JSON object.
+
+    Numbers, booleans and nested values arrive as their JSON text. A repeated
+    field has several entries, of which the last one counts.
+    """
+    return F.when(is_one_json_value(value), F.from_json(value, "map<string,string>", JSON_OPTIONS))
+
+
 def malformed_reason(value: Column, parsed: Column) -> Column:
-    """Why a payload is quarantined, or NULL for a readable record."""
-    rectime = parsed.getField("rectime")
-    bad_rectime = rectime.isNotNull() & (
-        ~rectime.rlike(_INTEGER_TEXT) | rectime.try_cast("bigint").isNull())
-    return (F.when(value.isNull() | (value == F.lit("null")), F.lit("null"))
-            .when(value == F.lit(""), F.lit("empty"))
-            .when(~is_one_json_value(value) | F.try_parse_json(value).isNull(), F.lit("bad_json"))
-            .when(parsed.isNull() | parsed.getField(_CORRUPT_FIELD).isNotNull(), F.lit("not_object"))
-            .when(bad_rectime, F.lit("bad_rectime")))
+    """Why a payload is quarantined, or NULL for a record that ``decode_events`` can read."""
+    unread = parsed.isNull() | parsed.getField(CORRUPT_FIELD).isNotNull() | ~is_one_json_value(value)
+    other = ~value.rlike(r"^\s*\{") & F.try_parse_json(value).isNotNull() & is_one_json_value(value)
+    reason = (F.when(value.isNull() | (value == F.lit("null")), F.lit("null"))
+              .when(value == F.lit(""), F.lit("empty"))
+              .when(other, F.lit("not_object"))
+              .when(unread, F.lit("bad_json"))
+              .otherwise(F.lit("bad_rectime")))
+    return F.when(corrupt_flag(value, parsed), reason)
 
 
 def malformed_events(records: DataFrame) -> DataFrame:

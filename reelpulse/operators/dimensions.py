@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelpulse.functions import lenient_bigint, non_empty
+from reelpulse.operators.decode import CORRUPT_FIELD, JSON_OPTIONS, is_one_json_value
 
 VIDEO_FIELDS: tuple[tuple[str, str], ...] = (
     ("uuid", "string"),
@@ -34,8 +35,6 @@ TOPIC_FIELDS: tuple[tuple[str, str], ...] = (
     ("template", "string"),
 )
 
-_CORRUPT_FIELD = "_corrupt_record"
-
 
 class EmptyDimensionError(RuntimeError):
     """A catalogue load produced no keys (wrong format, empty or unreadable file)."""
@@ -45,14 +44,13 @@ def load_dimension(feed: DataFrame, fields, key: str,
                    order: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Parse a JSON-lines feed (``line`` plus ``order`` columns) into a keyed table."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in fields]
-                          + [T.StructField(_CORRUPT_FIELD, T.StringType())])
+                          + [T.StructField(CORRUPT_FIELD, T.StringType())])
     parsed = feed.select(
         *[F.col(c) for c in order],
-        F.from_json(F.col("line"), schema,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT_FIELD}).alias("j"),
+        F.when(is_one_json_value(F.col("line")), F.from_json(F.col("line"), schema, JSON_OPTIONS)).alias("j"),
     )
     readable = parsed.where(
-        F.col("j").isNotNull() & F.col(f"j.{_CORRUPT_FIELD}").isNull() & non_empty(F.col(f"j.{key}")))
+        F.col("j").isNotNull() & F.col(f"j.{CORRUPT_FIELD}").isNull() & non_empty(F.col(f"j.{key}")))
     typed = readable.select(
         *[F.col(c) for c in order],
         *[(lenient_bigint(F.col(f"j.{n}")) if kind == "bigint" else F.col(f"j.{n}")).alias(n)

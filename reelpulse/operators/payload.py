@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions import KEY_SEPARATOR, composite_key, surrogate_id
+from reelpulse.operators.decode import json_object, with_parsed
 from reelpulse.schemas import DECLARED_BIGINT_FIELDS, DECLARED_BOOLEAN_FIELDS, PAYLOAD_COLUMNS
 
 _INTEGER_TEXT = r"^-?[0-9]+\z"
@@ -25,13 +26,13 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
     their text, nested values as JSON), exploded and aggregated; each task
     pre-aggregates its fields before the shuffle.
     """
+    objects = with_parsed(records.select("value"), json_object(F.col("value")), "_object")
+    entries, names = F.map_entries("_object"), F.map_keys("_object")
     # an object that repeats a name counts it once, with its last value
-    entries = F.map_entries(F.from_json(F.col("value"), "map<string,string>"))
-    names = F.transform(entries, lambda entry: entry["key"])
     last = F.filter(entries, lambda entry, at: ~F.array_contains(
         F.slice(names, at + 2, F.greatest(F.size(names) - at - 1, F.lit(0))), entry["key"]))
     once = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
-    fields = records.select(F.inline(once).alias("field", "text"))
+    fields = objects.select(F.inline(once).alias("field", "text"))
     typed = fields.withColumn("declared_type", _declared_type(F.col("field")))
     text, kind = F.col("text"), F.col("declared_type")
     unreadable = text.isNotNull() & (
@@ -48,7 +49,7 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
 def schema_drift_report(records: DataFrame) -> DataFrame:
     """Payload fields the typed decode drops, with counts, first/last arrival and a topic."""
     keys = records.select(
-        "ts", "topic", F.explode(F.array_distinct(F.json_object_keys(F.col("value")))).alias("field"))
+        "ts", "topic", F.explode(F.array_distinct(F.map_keys(json_object(F.col("value"))))).alias("field"))
     dropped = keys.where(~F.col("field").isin(*PAYLOAD_COLUMNS))
     return dropped.groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),

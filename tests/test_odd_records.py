@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reelpulse.operators.archive import late_event_report
 from reelpulse.operators.decode import decode_events, malformed_events
-from reelpulse.operators.payload import payload_field_profile
+from reelpulse.operators.dimensions import video_dim_load
+from reelpulse.operators.payload import payload_field_profile, schema_drift_report
+from reelpulse.operators.titles import watch_time_by_title
 from reelpulse.streaming.ledger import starting_offsets
 from reelpulse.streaming.windows import DeviceSessions, WindowedPlays
 
@@ -28,6 +30,9 @@ REASONS = {
     "": "empty",
     None: "null",
     '{"uuid":"u","rectime":"12\\n"}': "bad_rectime",
+    '{"uuid":"a","uuid":"u"}': None,
+    '{"uuid":"u","dpi":NaN}': "bad_json",
+    '{"uuid":"u",}': "bad_json",
 }
 
 
@@ -51,6 +56,25 @@ def test_repeated_field_counts_once(spark):
     assert [(row["field"], row["present"], row["empty"]) for row in rows] == [("uuid", 2, 1)]
 
 
+def test_reports_and_catalogues_take_valid_objects_only(spark):
+    rows = records(spark, [value for value in REASONS if value and REASONS[value] == "bad_json"])
+    assert payload_field_profile(rows).count() == 0
+    assert schema_drift_report(records(spark, ["{'odd':1}", '{"odd":1} x', '{"odd":NaN}'])).count() == 0
+    assert [r["field"] for r in schema_drift_report(records(spark, ['{"odd":1,"odd":2}'])).collect()] == ["odd"]
+    lines = ['{"uuid":"v","title":"good"}', "{'uuid':'v','title':'quotes'}", '{"uuid":"v","title":"tail"} x',
+             '{"uuid":"v","title":"number","year":NaN}']
+    feed = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    assert [r["title"] for r in video_dim_load(feed).collect()] == ["good"]
+
+
+def test_huge_durations_give_no_total(spark):
+    plays = [json.dumps({"kafkaTopic": "movie_play", "nameId": name, "duration": 2**63 - 1, "rectime": 0})
+             for name in "aab"]
+    events = decode_events(records(spark, plays)).withColumn("date", F.lit("20260301"))
+    totals = {r["nameId"]: r["total_seconds"] for r in watch_time_by_title(events).collect()}
+    assert totals == {"a": None, "b": 2**63 - 1}
+
+
 def test_client_times_at_the_limits_stay_in_their_band(spark):
     values = [json.dumps({"kafkaTopic": "click", "rectime": time}) for time in (2**63 - 1, -(2**63))]
     row = late_event_report(decode_events(records(spark, values), passthrough=("ts",))).first()
