@@ -14,18 +14,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelpulse import sources
-from reelpulse.operators.archive import LEDGER_BROADCAST_ROWS, resume_from_offsets
+from reelpulse.operators.archive import resume_from_offsets
 from reelpulse.operators.dimensions import topic_dim_load, video_dim_load
-from reelpulse.operators.joins import sized_broadcast
 from reelpulse.operators.enrich import ENRICHED_COLUMNS
 from reelpulse.operators.metrics import content_clicks
 from reelpulse.plans.inputs import ARCHIVE_CLOCK_MS, enriched_events
 from reelpulse.schemas import CONTENT_CLICKS_SCHEMA
 from reelpulse.session import ensure_checkpoint_dir
+from reelpulse.sources.store import CommitLog, LayeredTable
 from reelpulse.streaming.app import StreamingApp
 from reelpulse.streaming.dimensions import DimensionCache
+from reelpulse.streaming.intake import records_in, throttled_ranges
 from reelpulse.streaming.ledger import OffsetLedger
 from reelpulse.streaming.sources import archive_stream
 from reelpulse.streaming.tasks import (
@@ -245,29 +247,49 @@ def daily_counts_backfill(spark: SparkSession, root: str, first_date: str | None
     return spark.read.schema(CONTENT_CLICKS_SCHEMA).parquet(table).select(*columns)
 
 
+INTAKE_SCHEMA = T.StructType([
+    T.StructField("micro_batch", T.LongType()), T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()), T.StructField("fromOffset", T.LongType()),
+    T.StructField("untilOffset", T.LongType()), T.StructField("records", T.LongType()),
+    T.StructField("distinct_offsets", T.LongType()),
+])
+
+
+class IntakeTask(Task):
+    """Keeps, per micro-batch and queue partition, what was read."""
+
+    name = "intake"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = CommitLog(spark, f"{root.rstrip('/')}/{self.name}")
+        self.table = LayeredTable(self.log, root, self.name, INTAKE_SCHEMA, ("micro_batch", "topic", "partition"))
+
+    def store(self, enriched: DataFrame, batch_id: int, now: int | None) -> dict:
+        rows = enriched.groupBy(F.lit(batch_id).cast("bigint").alias("micro_batch"), "topic", "partition").agg(
+            F.min("offset").alias("fromOffset"), (F.max("offset") + 1).alias("untilOffset"),
+            F.count(F.lit(1)).alias("records"), F.count_distinct("offset").alias("distinct_offsets"))
+        return {self.name: self.table.write(batch_id, rows)}
+
+
 def throttled_intake(spark: SparkSession, root: str, rate: int = 1_000, interval_seconds: int = 10) -> DataFrame:
-    """The micro-batches a throttled replay of the archive takes, per queue partition.
-
-    With ``rate`` records per second per partition and a batch every
-    ``interval_seconds``, a micro-batch takes at most ``rate * interval``
-    offsets of each partition, starting from the partition's first archived
-    offset; this is how an offset-capped queue source splits the backlog. Each
-    row gives a micro-batch's offset range and records for one partition, so
-    the cap and the coverage of the archive can be checked. Live streams get
-    the same cap from ``streaming.sources.queue_stream(partitions=...)``.
-    """
-    from reelpulse.streaming.sources import max_records_per_batch
+    """Stream the archive at a capped intake, and report what each micro-batch took of each queue partition.
 
-    per_batch = max_records_per_batch(1, rate, interval_seconds)
+    No micro-batch holds more than ``rate * interval_seconds`` offsets of a
+    partition, also when one partition lags far behind the others. The archive
+    keeps some records twice, and both copies come with their offset.
+    """
+    folder = run_folder(spark, "throttled_intake")
     log = sources.event_log(spark, root)
-    # One row per queue partition: bounded by the partition count, measured anyway.
-    first = sized_broadcast(log.groupBy("topic", "partition").agg(F.min("offset").alias("_first")),
-                            LEDGER_BROADCAST_ROWS)
-    placed = log.join(first, ["topic", "partition"]).withColumn(
-        "micro_batch", F.floor((F.col("offset") - F.col("_first")) / F.lit(per_batch)).cast("bigint"))
-    return placed.groupBy("micro_batch", "topic", "partition").agg(
-        F.min("offset").alias("fromOffset"), (F.max("offset") + 1).alias("untilOffset"),
-        F.count(F.lit(1)).alias("records"), F.count_distinct("offset").alias("distinct_offsets"))
+    positions = log.groupBy("topic", "partition").agg(
+        F.min("offset").alias("fromOffset"), (F.max("offset") + 1).alias("untilOffset"))
+    task, cache = IntakeTask(spark, folder), catalogue_cache(spark, root)
+    app = StreamingApp(spark, throttled_ranges(spark, positions, rate, interval_seconds), cache, [task],
+                       f"{folder}/checkpoint", now=ARCHIVE_CLOCK_MS, fetch=lambda ranges: records_in(log, ranges))
+    try:
+        app.run_backlog()
+    finally:
+        cache.close()
+    return task.table.read()
 
 
 def page_views_daily(enriched: DataFrame) -> DataFrame:
@@ -299,8 +321,6 @@ def custom_job_run(spark: SparkSession, root: str) -> DataFrame:
     ``add_counts``; any ``DataFrame -> DataFrame`` transform with a schema, a
     key and a merge rule plugs in the same way through ``CustomTask``.
     """
-    from pyspark.sql import types as T
-
     from reelpulse.streaming.tasks import CustomTask
 
     schema = T.StructType([

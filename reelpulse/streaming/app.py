@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +35,15 @@ class StreamingApp:
     and tasks that have it skip it. A restart with a new checkpoint reads from the
     positions of the ledger; tasks that had stored more than the ledger tells
     then take only the records above the positions that they cover.
+
+    A source may also stream where to find the records instead of the records;
+    ``fetch`` then gets each micro-batch and returns its records.
     """
 
     def __init__(self, spark: SparkSession, records: DataFrame, dimensions: DimensionCache,
                  tasks: list[Task], checkpoint: str, ledger: OffsetLedger | None = None,
                  now: int | None = None, tz: str = "UTC", trigger: dict | None = None,
-                 keep_raw: bool = False):
+                 keep_raw: bool = False, fetch: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.records = records
         self.dimensions = dimensions
@@ -49,6 +54,7 @@ class StreamingApp:
         self.tz = tz
         self.trigger = trigger or {"processingTime": "10 seconds"}
         self.keep_raw = keep_raw or any(getattr(task, "needs_raw", False) for task in tasks)
+        self.fetch = fetch
         self.batches_seen: list[int] = []
         self.first_number: int | None = None
 
@@ -72,6 +78,7 @@ class StreamingApp:
         if self.first_number is None:
             self.first_number = self._first_number()
         batch_id += self.first_number
+        batch = self.fetch(batch) if self.fetch else batch
         records = batch if "batch_id" in batch.columns else batch.withColumn("batch_id", F.lit(batch_id))
         records = spread_for_cpu(records)
         videos, n_videos, topics, n_topics = self.dimensions.current()
@@ -103,3 +110,12 @@ class StreamingApp:
         self.trigger = {"availableNow": True}
         query = self.start()
         query.awaitTermination()
+
+    def run_backlog(self) -> None:
+        """Like ``run_available``, in as many micro-batches as a capped source cuts the backlog into."""
+        self.trigger = {"processingTime": "0 seconds"}
+        query = self.start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()

@@ -7,15 +7,18 @@ from reelpulse.plans import jobs
 from reelpulse.plans.inputs import enriched_events
 
 
-def test_throttled_intake_caps_and_covers(spark, sf001):
-    plan = jobs.throttled_intake(spark, sf001)
-    assert plan.where(F.col("distinct_offsets") > 10_000).count() == 0
-    assert plan.where(F.col("untilOffset") - F.col("fromOffset") > 10_000).count() == 0
-    total = plan.agg(F.sum("records")).first()[0]
-    assert total == sources.event_log(spark, sf001).count()
-    tight = jobs.throttled_intake(spark, sf001, rate=1, interval_seconds=10)
-    assert tight.where(F.col("distinct_offsets") > 10).count() == 0
-    assert tight.agg(F.sum("records")).first()[0] == total
+def test_throttled_intake_caps_every_partition(spark, sf0001, scratch_dir):
+    log = sources.event_log(spark, sf0001)
+    # made up for the test: one partition lags behind the others by its whole history
+    lagging = log.withColumn("topic", F.when(F.col("partition") == 0, F.col("topic")).otherwise("quiet")).where(
+        (F.col("topic") != "quiet") | (F.col("offset") % 50 == 0))
+    for name in ("video_feed", "topic_feed"):
+        sources.tables.read_table(spark, sf0001, name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    lagging.write.parquet(f"{scratch_dir}/event_log.parquet")
+    rows = jobs.throttled_intake(spark, scratch_dir, rate=4, interval_seconds=10).collect()
+    assert max(r["distinct_offsets"] for r in rows) <= 40 and len({r["micro_batch"] for r in rows}) > 2
+    assert all(r["untilOffset"] - r["fromOffset"] <= 40 for r in rows)
+    assert sum(r["records"] for r in rows) == lagging.count()
 
 
 def test_custom_job_stores_its_transform(spark, sf001):
