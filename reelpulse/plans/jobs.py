@@ -27,9 +27,8 @@ from reelpulse.session import ensure_checkpoint_dir
 from reelpulse.sources.store import CommitLog, LayeredTable
 from reelpulse.streaming.app import StreamingApp
 from reelpulse.streaming.dimensions import DimensionCache
-from reelpulse.streaming.intake import records_in, throttled_ranges
+from reelpulse.streaming.intake import REPLAYED_RECORDS, batch_ranges, batches_in, records_in, throttled_ranges
 from reelpulse.streaming.ledger import OffsetLedger
-from reelpulse.streaming.sources import archive_stream
 from reelpulse.streaming.tasks import (
     ADDITIVE, EXACT, ArchiveTask, ConsoleTask, DailyCountsTask, Task, UserRecordsTask)
 
@@ -57,16 +56,20 @@ def catalogue_cache(spark: SparkSession, root: str, refresh_seconds: float = 600
 
 def replay_archive(spark: SparkSession, root: str, folder: str, tasks: list[Task],
                    ledger: OffsetLedger | None = None, now: int | None = ARCHIVE_CLOCK_MS,
-                   max_files_per_trigger: int | None = None, archive_folder: str | None = None,
-                   file_glob: str = "event_log.parquet") -> StreamingApp:
-    """Stream the archived records through ``tasks`` until everything is processed."""
-    records = archive_stream(spark, archive_folder or root, file_glob=file_glob,
-                             max_files_per_trigger=max_files_per_trigger)
+                   log: DataFrame | None = None, most_records: int = REPLAYED_RECORDS) -> StreamingApp:
+    """Stream the archive, or the part of it in ``log``, through ``tasks`` until everything is processed.
+
+    Micro-batches are cut between archived batches and hold about ``most_records``
+    records. A replay that stopped may be started again with the same ``folder``:
+    it has a checkpoint of its own, and the tasks take no record twice.
+    """
+    log = sources.event_log(spark, root) if log is None else log
     cache = catalogue_cache(spark, root)
-    app = StreamingApp(spark, records, cache, tasks, checkpoint=f"{folder}/checkpoint",
-                       ledger=ledger, now=now)
+    app = StreamingApp(spark, batch_ranges(spark, log, most_records), cache, tasks,
+                       checkpoint=f"{folder}/checkpoint-{_uuid.uuid4().hex[:12]}", ledger=ledger, now=now,
+                       fetch=lambda ranges: batches_in(log, ranges))
     try:
-        app.run_available()
+        app.run_backlog()
     finally:
         cache.close()
     return app
@@ -174,19 +177,11 @@ def restart_from_ledger(spark: SparkSession, root: str, topics: tuple[str, ...]
     ledger = _ledger(spark, root, folder)
     ledger.start_partitions(log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("untilOffset")))
     known = [row["topic"] for row in log.select("topic").distinct().collect()]
-    records = archive_stream(spark, root, file_glob="event_log.parquet")
-    backlog = resume_from_offsets(records, ledger.read(), known or [""])
+    backlog = resume_from_offsets(log, ledger.read(), known or [""])
     home = DailyCountsTask(spark, folder, "home", ADDITIVE, seed=sources.home_store(spark, root))
     content = DailyCountsTask(spark, folder, "content", ADDITIVE, seed=sources.content_store(spark, root))
     users = UserRecordsTask(spark, folder, ADDITIVE, seed=sources.user_store(spark, root))
-    cache = catalogue_cache(spark, root)
-    checkpoint = f"{folder}/checkpoint-{_uuid.uuid4().hex[:12]}"
-    app = StreamingApp(spark, backlog, cache, [home, content, users, *more_tasks], checkpoint, ledger=ledger,
-                       now=ARCHIVE_CLOCK_MS)
-    try:
-        app.run_available()
-    finally:
-        cache.close()
+    replay_archive(spark, root, folder, [home, content, users, *more_tasks], ledger=ledger, log=backlog)
     tables = {"home": home, "content": content, "user": users, "offsets": ledger}
     parts = []
     for name, owner in tables.items():

@@ -1,9 +1,10 @@
-"""A stream over a stored backlog with a position and a cap for each queue partition.
+"""Streams over a stored backlog in micro-batches of bounded size.
 
-The source hands out ranges of offsets, at most so many per partition and
+The source hands out ranges of offsets, at most so many per queue partition and
 micro-batch, whatever the others have left. Spark then reads the records of these
 ranges from the archive, with the ranges as filters, so that it skips the files
-and row groups outside them.
+and row groups outside them. Replays cut the archive in the same way at the
+borders of its own batches.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 from reelpulse.streaming.sources import BATCH_INTERVAL_SECONDS, RECORDS_PER_SECOND_PER_PARTITION
 
+# Records of one micro-batch of a replay. It is cached while the tasks run.
+REPLAYED_RECORDS = 50_000_000
 RANGE_SCHEMA = "topic string, partition int, fromOffset bigint, untilOffset bigint"
 
 
@@ -67,6 +70,12 @@ def _nested(rows: DataFrame, offset: str) -> str:
     return json.dumps(found)
 
 
+def _range_stream(spark: SparkSession, positions: DataFrame, most: int) -> DataFrame:
+    spark.dataSource.register(OffsetRanges)
+    return (spark.readStream.format("offset_ranges").option("starts", _nested(positions, "fromOffset"))
+            .option("ends", _nested(positions, "untilOffset")).option("most", most).load())
+
+
 def throttled_ranges(spark: SparkSession, positions: DataFrame, rate: int = RECORDS_PER_SECOND_PER_PARTITION,
                      interval_seconds: int = BATCH_INTERVAL_SECONDS) -> DataFrame:
     """A stream of the ranges to read, with at most ``rate * interval_seconds`` offsets of a partition per micro-batch.
@@ -75,9 +84,7 @@ def throttled_ranges(spark: SparkSession, positions: DataFrame, rate: int = RECO
     ``fromOffset`` to start at and ``untilOffset`` to stop before. Every start of
     the stream needs a new checkpoint, as the positions tell where to go on.
     """
-    spark.dataSource.register(OffsetRanges)
-    return (spark.readStream.format("offset_ranges").option("starts", _nested(positions, "fromOffset"))
-            .option("ends", _nested(positions, "untilOffset")).option("most", rate * interval_seconds).load())
+    return _range_stream(spark, positions, rate * interval_seconds)
 
 
 def records_in(log: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -88,3 +95,19 @@ def records_in(log: DataFrame, ranges: DataFrame) -> DataFrame:
                                            & (F.col("offset") < until))
     chosen = [(F.col("topic") == topic) & reduce(Column.__or__, own) for topic, own in found.items()]
     return log.where(reduce(Column.__or__, chosen, F.lit(False)))
+
+
+def batch_ranges(spark: SparkSession, log: DataFrame, most_records: int = REPLAYED_RECORDS) -> DataFrame:
+    """A stream of runs of archived batches that hold about ``most_records`` records each."""
+    found = log.agg(F.count(F.lit(1)).alias("records"), F.min("batch_id").alias("fromOffset"),
+                    (F.max("batch_id") + 1).alias("untilOffset")).first()
+    records, first, until = found
+    span = 0 if first is None else until - first
+    positions = spark.createDataFrame([("batches", 0, first or 0, until or 0)], RANGE_SCHEMA)
+    return _range_stream(spark, positions, max(1, span * most_records // max(records, 1)))
+
+
+def batches_in(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The archived records of one run of batches."""
+    row = ranges.first()
+    return log.where(F.lit(False) if row is None else F.col("batch_id").between(row["fromOffset"], row["untilOffset"] - 1))

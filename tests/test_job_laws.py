@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from reelpulse import sources
 from reelpulse.plans import jobs
 from reelpulse.plans.inputs import enriched_events
+from reelpulse.streaming.tasks import UserRecordsTask
 
 
 def test_throttled_intake_caps_every_partition(spark, sf0001, scratch_dir):
@@ -26,3 +27,12 @@ def test_custom_job_stores_its_transform(spark, sf001):
     direct = jobs.page_views_daily(enriched_events(spark, sf001))
     cols = ["id", "date", "page", "views", "visitors"]
     assert sorted(map(tuple, stored.select(*cols).collect())) == sorted(map(tuple, direct.select(*cols).collect()))
+
+
+def test_replay_in_many_micro_batches_changes_nothing(spark, sf0001, scratch_dir):
+    found = []
+    for name, most in (("one", 10**9), ("many", 250)):
+        task = UserRecordsTask(spark, f"{scratch_dir}/{name}", seed=sources.user_store(spark, sf0001))
+        app = jobs.replay_archive(spark, sf0001, f"{scratch_dir}/{name}", [task], most_records=most)
+        found.append(sorted(map(str, task.read().collect())))
+    assert len(app.batches_seen) > 2 and found[0] == found[1]

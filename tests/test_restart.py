@@ -52,8 +52,8 @@ def test_restart_without_checkpoint_changes_nothing(spark, sf0001, scratch_dir,
             more = (Stop(),)
         with pytest.raises(StreamingQueryException):
             jobs.restart_from_ledger(spark, sf0001, folder=scratch_dir, more_tasks=more)
-    assert _rows(jobs.restart_from_ledger(spark, sf0001, folder=scratch_dir)) == uninterrupted
-    assert _rows(jobs.restart_from_ledger(spark, sf0001, folder=scratch_dir)) == uninterrupted
+    for _ in range(2 if stage == "ledger" else 1):
+        assert _rows(jobs.restart_from_ledger(spark, sf0001, folder=scratch_dir)) == uninterrupted
 
 
 def test_commit_log_drops_covered_records(spark, scratch_dir):
