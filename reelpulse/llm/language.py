@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,12 +19,16 @@ SLOT_BITS = 20
 LEAST_SHARE = 1e-5
 UNKNOWN = "und"
 SLICE_BYTES = 2_000_000
-LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 #: letters stay, all other ASCII characters count as spaces; so do the bytes 0 to 31
 _LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
 
 
+def has_letter(text: str) -> bool:
+    """Whether the text has a letter of any script; ``²``, ``½`` and the like are none."""
+    return any(map(str.isalpha, text))
+
+
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """N-grams of the lower-case UTF-8 bytes of all texts in a row, and where each text's begin."""
     coded = [f" {text.lower()} ".encode() for text in texts]
@@ -138,7 +141,7 @@ def identified(docs: DataFrame, fitted: LanguageFilter) -> DataFrame:
                 own = texts[part]
                 shares = model.shares(own) if model.languages else np.zeros((len(own), 1))
                 for text, best, share in zip(own, shares.argmax(axis=1), shares.max(axis=1)):
-                    known = bool(model.languages) and LETTER.search(text) is not None
+                    known = bool(model.languages) and has_letter(text)
                     names.append(model.languages[best] if known else UNKNOWN)
                     scores.append(float(share) if known else 0.0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],

@@ -56,7 +56,9 @@ class VantageTree:
         return Node(None, vantage, border, self._grown(rest[near]), self._grown(rest[~near]))
 
     def search(self, queries: np.ndarray, count: int, relaxed: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and inner products of the ``count`` nearest found for each query, in no order; -1 where none.
+        """Rows and inner products of the ``count`` nearest found for each query; -1 where none.
+
+        The nearest comes first, and of equally near ones the smallest row.
 
         A half is skipped if its border is further away than the worst neighbour
         found so far; ``relaxed`` multiplies the distance to the border, so that
@@ -64,18 +66,35 @@ class VantageTree:
         """
         self.scale = self.radius / np.maximum(np.sqrt((queries**2).sum(axis=1)), 1e-300)
         self.queries, self.relaxed = queries, relaxed
+        self.slack = 1e-12 * self.radius**2 / self.scale
         self.best = np.full((len(queries), count), -np.inf)
         self.found = np.full((len(queries), count), -1)
         self._visit(self.root, np.arange(len(queries)))
         return self.found, self.best
 
     def _offer(self, asked: np.ndarray, rows: np.ndarray, products: np.ndarray) -> None:
-        count = self.best.shape[1]
-        scores = np.hstack([self.best[asked], products])
-        names = np.hstack([self.found[asked], np.broadcast_to(rows, products.shape)])
-        top = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-        self.best[asked] = np.take_along_axis(scores, top, axis=1)
-        self.found[asked] = np.take_along_axis(names, top, axis=1)
+        """Keep the best of what the queries have and these rows; of equal products the smaller row.
+
+        ``products`` may differ from the kept ones in the last digits, so all that
+        come close enough are worked out anew in one way.
+        """
+        count, slack = self.best.shape[1], self.slack[asked]
+        least = self.best[asked].min(axis=1) - slack
+        if products.shape[1] > count:
+            least = np.maximum(least, np.partition(products, -count, axis=1)[:, -count] - slack)
+        query, at = np.nonzero(products >= least[:, None])
+        if not len(query):
+            return
+        changed, query = np.unique(query, return_inverse=True)
+        asked = asked[changed]
+        names = np.concatenate([self.found[asked].ravel(), rows[at]])
+        scores = np.concatenate([self.best[asked].ravel(), np.einsum(
+            "ij,ij->i", self.queries[asked[query]], self.vectors[rows[at]])])
+        query = np.concatenate([np.repeat(np.arange(len(asked)), count), query])
+        order = np.lexsort((names, -scores, query))
+        first = np.searchsorted(query[order], np.arange(len(asked)))
+        top = order[first[:, None] + np.arange(count)]
+        self.best[asked], self.found[asked] = scores[top], names[top]
 
     def _visit(self, node: Node, asked: np.ndarray) -> None:
         if not len(asked):
@@ -91,7 +110,8 @@ class VantageTree:
             own = asked[side]
             self._visit(first, own)
             worst = np.sqrt(np.maximum(square - 2 * self.best[own].min(axis=1) * self.scale[own], 0))
-            self._visit(second, own[np.abs(gap[side]) * self.relaxed <= worst])
+            # as near as the worst counts, too: its row may be smaller
+            self._visit(second, own[np.abs(gap[side]) * self.relaxed <= worst + 1e-9 * self.radius])
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -105,7 +125,8 @@ def nearest(vectors: DataFrame, asked: Column, count: int = NEIGHBOURS, relaxed:
     ``vectors`` has ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; ties go to the smaller id, and a row is not its own
     neighbour. Null and zero vectors, and those with null or non-finite parts,
-    take no part; vectors of different lengths are not compared.
+    take no part; vectors of different lengths are not compared. Other columns are
+    left out. An empty table gives an empty result.
 
     Every shard indexes all its rows in a tree and answers blocks of queries. Of
     equal vectors the tree holds one, with as many of the smallest ids as a result can
@@ -137,6 +158,9 @@ def nearest(vectors: DataFrame, asked: Column, count: int = NEIGHBOURS, relaxed:
         ids, values = ids[order], values[order] + 0.0
         _, firsts, copies = np.unique(values.view([("", values.dtype)] * values.shape[1]).ravel(),
                                       return_index=True, return_inverse=True)
+        # vectors in the order of their smallest ids, which settles ties
+        order = np.argsort(firsts)
+        firsts, copies = firsts[order], np.argsort(order)[copies]
         by_vector = np.argsort(copies, kind="stable")
         begins = np.searchsorted(copies[by_vector], np.arange(len(firsts) + 1))
         asked_ids, asked_values = wanted.column("vec_id").to_numpy(), matrix(wanted.column("embedding"))
