@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelpulse import sources
 from reelpulse.functions import register_sql_functions
 from reelpulse.functions.scalars import utc_day
-from reelpulse.operators import archive, audience, devices, engagement, lifecycle, payload, titles, users
+from reelpulse.operators import archive, audience, devices, engagement, lifecycle, payload, titles, users, viewing
 from reelpulse.operators.enrich import stamp_event_date
 from reelpulse.operators.metrics import content_clicks
 from reelpulse.operators.users import user_records
@@ -154,11 +154,39 @@ def play_attribution(spark: SparkSession, root: str, now: int = ARCHIVE_CLOCK_MS
     return audience.play_attribution(stamp_event_date(decoded_events(spark, root), now))
 
 
+def _arrival_days(spark: SparkSession, root: str) -> DataFrame:
+    """One row with the UTC days of the ``first`` and ``last`` arrival in the archive."""
+    return sources.event_log(spark, root).agg(F.min("ts").alias("first"), F.max("ts").alias("last")).select(
+        utc_day("first").alias("first"), utc_day("last").alias("last"))
+
+
 def rolling_active_devices(spark: SparkSession, root: str, now: int = ARCHIVE_CLOCK_MS) -> DataFrame:
     """Devices active per day, per 7 and per 30 days, and how often monthly users return."""
-    span = sources.event_log(spark, root).agg(F.min("ts").alias("first"), F.max("ts").alias("last")).select(
-        utc_day("first").alias("first"), utc_day("last").alias("last"))
-    return audience.rolling_active_devices(stamp_event_date(decoded_events(spark, root), now), span)
+    events = stamp_event_date(decoded_events(spark, root), now)
+    return audience.rolling_active_devices(events, _arrival_days(spark, root))
+
+
+def continue_watching(spark: SparkSession, root: str) -> DataFrame:
+    """Videos that devices began and did not finish, to resume them."""
+    return viewing.continue_watching(enriched_events(spark, root))
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Most videos playing at the same moment of each day, to size delivery."""
+    return viewing.peak_concurrent_plays(decoded_events(spark, root), _arrival_days(spark, root))
+
+
+def video_lifetime_views(spark: SparkSession, root: str) -> DataFrame:
+    """All views of each video, stored and new."""
+    columns = ("nameId", "date", "name", "amount")
+    counts = sources.content_store(spark, root).select(*columns).unionByName(
+        content_clicks(enriched_events(spark, root)).select(*columns))
+    return viewing.video_lifetime_views(counts, videos(spark, root))
+
+
+def catalogue_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Lookups of videos that were not in the catalogue yet, per day and video."""
+    return viewing.catalogue_lag(enriched_events(spark, root), sources.read_table(spark, root, "catalogue_additions"))
 
 
 def device_attributes(spark: SparkSession, root: str, now: int = ARCHIVE_CLOCK_MS) -> DataFrame:

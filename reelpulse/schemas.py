@@ -128,6 +128,12 @@ FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+CATALOGUE_ADDITIONS_SCHEMA = T.StructType([
+    T.StructField("addition_no", T.LongType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("uuid", T.StringType()),
+])
+
 # Stored layouts of the project's tables; reading with them skips schema
 # inference (a footer-reading job per read).
 TABLE_SCHEMAS = {
@@ -138,4 +144,5 @@ TABLE_SCHEMAS = {
     "user_store": USER_RECORDS_SCHEMA,
     "home_store": HOME_CLICKS_SCHEMA,
     "content_store": CONTENT_CLICKS_SCHEMA,
+    "catalogue_additions": CATALOGUE_ADDITIONS_SCHEMA,
 }

@@ -18,6 +18,7 @@ TABLES = (
     "user_store",
     "home_store",
     "content_store",
+    "catalogue_additions",
 )
 
 

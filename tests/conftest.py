@@ -40,7 +40,7 @@ def duck_sf001(sf001):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ("event_log", "video_feed", "topic_feed", "offset_ledger", "user_store",
-                 "home_store", "content_store"):
+                 "home_store", "content_store", "catalogue_additions"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
     yield con
     con.close()
