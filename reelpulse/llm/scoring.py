@@ -24,7 +24,6 @@ from reelpulse.llm.shared import in_groups, stored, table
 from reelpulse.llm.words import hashed_words, mixed, slices
 
 DEPTH = 5
-MOST_BUCKETS = 4096
 END = b"\n"
 HALF = np.log(0.5)
 
@@ -304,7 +303,7 @@ def scored(docs: DataFrame, learned: str, depth: int = DEPTH) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce(F.col(learned), F.lit(False)).alias("learned"))
     grouped, groups = in_groups(docs)
-    buckets = min(groups, MOST_BUCKETS)
+    buckets = groups
     tally = stored(tallied(docs, buckets, depth), "tally")
     model = stored(fitted(tally, depth), "context-tree")
     ends = docs.where("learned").count()
