@@ -11,6 +11,7 @@ from reelpulse.operators.enrich import ENRICHED_COLUMNS
 from reelpulse.operators.metrics import content_clicks, home_clicks
 from reelpulse.operators.users import USER_RECORD_COLUMNS, user_records
 from reelpulse.plans.inputs import ARCHIVE_CLOCK_MS, enriched_events, topics, videos
+from reelpulse.plans.jobs import run_folder
 from reelpulse.schemas import PAYLOAD_COLUMNS
 
 DECODED_COLUMNS = ("topic", "partition", "offset", "batch_id", *PAYLOAD_COLUMNS, "corrupt")
@@ -22,8 +23,14 @@ def decode_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_events(spark: SparkSession, root: str) -> DataFrame:
-    """Records whose payload cannot be decoded, with the raw text and why."""
-    return decode_ops.malformed_events(sources.event_log(spark, root))
+    """Records whose payload cannot be decoded, with the raw text and why.
+
+    They are written to a quarantine folder of their own and read back from it.
+    """
+    rows = decode_ops.malformed_events(sources.event_log(spark, root))
+    folder = f"{run_folder(spark, 'malformed_events')}/quarantine"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def video_dim_load(spark: SparkSession, root: str) -> DataFrame:
