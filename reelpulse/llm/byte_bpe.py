@@ -26,7 +26,7 @@ from reelpulse.llm.shared import table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: bounds of the tables kept by a worker; a full table is emptied and refilled
-MOST_STEPS, MOST_PIECES = 400_000, 150_000
+MOST_STEPS, MOST_PIECES = 400_000, 600_000
 DECODE_IDS = 8192
 #: above every rank
 NEVER = PAIR_SPAN = 2**31
@@ -159,7 +159,11 @@ class ByteBpe:
 
     def _pieces(self, text: str) -> tuple[int, ...]:
         known, out = self.pieces, []
-        for piece in self.split.findall(text):
+        pieces = self.split.findall(text)
+        if len(pieces) == 1:
+            # a word by itself, which the caller keeps
+            return self.transduce(text.encode())
+        for piece in pieces:
             ids = known.get(piece)
             if ids is None:
                 ids = known[piece] = self.transduce(piece.encode())
