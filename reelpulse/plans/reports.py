@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from reelpulse import sources
 from reelpulse.functions import register_sql_functions
 from reelpulse.functions.scalars import utc_day
-from reelpulse.operators import archive, audience, devices, engagement, lifecycle, payload, titles, users, viewing
+from reelpulse.operators import (archive, audience, churn, coview, devices, engagement, lifecycle, payload, segments, titles,
+                                 users, viewing)
 from reelpulse.operators.enrich import stamp_event_date
 from reelpulse.operators.metrics import content_clicks
 from reelpulse.operators.users import user_records
@@ -331,3 +332,39 @@ def video_rank(spark: SparkSession, root: str) -> DataFrame:
 
     ensure_shared_checkpoint(spark)
     return pagerank(play_transitions(enriched_events(spark, root)))
+
+
+def video_coview_components(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of videos that the same devices played, to find related content."""
+    from reelpulse.plans.jobs import ensure_shared_checkpoint
+
+    ensure_shared_checkpoint(spark)
+    return coview.video_coview_components(decoded_events(spark, root))
+
+
+# Models of devices -------------------------------------------------------------
+
+def _churn_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    from reelpulse.plans.jobs import ensure_shared_checkpoint
+
+    ensure_shared_checkpoint(spark)
+    last = _arrival_days(spark, root).select(F.unix_date("last")).first()[0]
+    return churn.churn_snapshots(decoded_events(spark, root), sources.user_store(spark, root), last or 0).checkpoint()
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each stored device is to stay away over the 7 days after the log."""
+    return churn.churn_prediction(_churn_snapshots(spark, root))
+
+
+def churn_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How well the churn model forecast the last week of the log, against a constant guess."""
+    return churn.churn_model_quality(_churn_snapshots(spark, root))
+
+
+def device_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Devices grouped by action mix, watch time and active days."""
+    from reelpulse.plans.jobs import ensure_shared_checkpoint
+
+    ensure_shared_checkpoint(spark)
+    return segments.device_segments(segments.device_behaviour(decoded_events(spark, root)))
