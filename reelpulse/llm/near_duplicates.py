@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,10 @@ SIMILARITY = 0.8
 RECALL = 0.995
 BAND_ROWS = 6
 SLICE_BYTES = 2_000_000
-#: bits that a sketch keeps of each MinHash value
-SKETCH_BITS = 2
-#: how many standard deviations a similar pair's sketches may differ by beyond what is expected
-SKETCH_DEVIATIONS = 4.0
-#: members of a bucket that one row of another class is compared with at a time
-BLOCK_MEMBERS = 500
 #: members in each of the two blocks of a bucket whose links are counted together
 COUNTED_MEMBERS = 1000
+#: n-grams of all members in such a block, which bounds its memory where texts are long
+BLOCK_GRAMS = 5_000_000
 #: n-grams that are looked up in such blocks at a time
 COUNTED_GRAMS = 4096
 #: members of a bucket's largest class that those outside it meet before they meet all
@@ -39,23 +35,6 @@ def bands_for(similarity: float, recall: float, rows: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
-def most_differing_bits(similarity: float, hashes: int) -> int:
-    """Bits by which the sketches of a pair of this similarity differ at most, but for one in 30,000.
-
-    Equal MinHash values agree in all bits, others in half of them.
-    """
-    apart = 1 - similarity
-    spread = hashes * apart * (similarity * SKETCH_BITS**2 + SKETCH_BITS) / 4
-    return math.ceil(hashes * SKETCH_BITS * apart / 2 + SKETCH_DEVIATIONS * math.sqrt(spread))
-
-
-def sketches_of(least: np.ndarray) -> np.ndarray:
-    """The lowest bits of each text's MinHash values (one row a text), as 64-bit words."""
-    bits = (least[:, :, None] >> np.arange(SKETCH_BITS, dtype=np.uint32)) & np.uint32(1)
-    packed = np.packbits(bits.reshape(len(least), math.prod(least.shape[1:]) * SKETCH_BITS).astype(bool), axis=1)
-    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.int64)
-
-
 def ngram_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """32-bit n-gram hashes of all texts in a row, and where each text's begin.
 
@@ -77,7 +56,7 @@ def ngram_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_hashes(docs: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
-    """``doc_id``, a digest of the text, one hash for each band, and a sketch (both empty for texts without words)."""
+    """``doc_id``, a digest of the text, and one hash for each band (none for texts without words)."""
     random = np.random.default_rng(11)
     factors = random.integers(1, 2**63, bands * rows, np.uint64) | np.uint64(1)
     shifts = random.integers(0, 2**63, bands * rows, np.uint64)
@@ -85,7 +64,7 @@ def band_hashes(docs: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(text or "").encode() for text in batch.column(2).to_pylist()]
-            out, sketches = [], []
+            out = []
             for part in slices([len(text) for text in texts], SLICE_BYTES):
                 grams, begins = ngram_sets(texts[part], size)
                 has = np.diff(begins) > 0
@@ -100,15 +79,11 @@ def band_hashes(docs: DataFrame, bands: int, rows: int, size: int) -> DataFrame:
                                range(rows), np.zeros((len(least), bands), np.uint64)).view(np.int64)
                 found = iter(keyed.tolist())
                 out.extend(next(found) if one else [] for one in has)
-                drawn = iter(sketches_of(least).tolist())
-                sketches.extend(next(drawn) if one else [] for one in has)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(out, pa.list_(pa.int64())),
-                 pa.array(sketches, pa.list_(pa.int64()))],
-                ["doc_id", "digest", "bands", "sketch"])
+                [batch.column(0), batch.column(1), pa.array(out, pa.list_(pa.int64()))], ["doc_id", "digest", "bands"])
 
     return docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"), "text") \
-        .mapInArrow(signed, "doc_id long, digest string, bands array<long>, sketch array<long>")
+        .mapInArrow(signed, "doc_id long, digest string, bands array<long>")
 
 
 def gram_arrays(docs: DataFrame, size: int) -> DataFrame:
@@ -216,8 +191,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, size
     if classes is not None:
         near = similar(pairs_with_largest(stored(mixed_buckets(members, classes), "apart")), grams, similarity)
         links = stored(links.union(near).distinct(), "similar")
-        sets = firsts.select("doc_id", "bands", "sketch").join(grams.hint("shuffle_merge"), "doc_id")
-        last = links_apart(mixed_buckets(members, connected(links)), sets, similarity, bands, rows)
+        last = links_apart(mixed_buckets(members, connected(links)), grams, similarity)
         links = stored(links.union(last).distinct(), "similar")
         classes = connected(links)
     out = signed.select("doc_id", "digest").join(texts, "digest").select("doc_id", "text_id")
@@ -252,8 +226,8 @@ def mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
         "key", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     sizes = named.groupBy("key", "class_id").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("key").agg(
-        F.max_by("class_id", F.struct("size", "class_id")).alias("main"), F.count("*").alias("classes"),
-        F.ceil(F.sum("size") / BLOCK_MEMBERS).cast("int").alias("blocks")).where("classes > 1").drop("classes")
+        F.max_by("class_id", F.struct("size", "class_id")).alias("main"), F.count("*").alias("classes")) \
+        .where("classes > 1").drop("classes")
     return named.join(mixed, "key")
 
 
@@ -269,36 +243,49 @@ def pairs_with_largest(mixed: DataFrame) -> DataFrame:
     return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
-def links_apart(mixed: DataFrame, sets: DataFrame, similarity: float, bands: int, rows: int) -> DataFrame:
+def blocks_for(members: Column, grams: Column) -> Column:
+    """Blocks that keep both the members and their n-grams in one block within bounds."""
+    return F.greatest(F.ceil(members / COUNTED_MEMBERS), F.ceil(grams / BLOCK_GRAMS), F.lit(1)).cast("int")
+
+
+def links_apart(mixed: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
     """All similar pairs (``a``, ``b``) of one bucket's members in different classes.
 
-    Members outside a bucket's largest class meet all its members, in blocks,
-    so the work grows with the members times those outside, however large the
-    largest class is. Full n-gram sets are compared in the join itself, where
-    the number of n-grams and the sketches allow a link, and in the first bucket
-    that the two share, so that only links leave it.
+    Members outside a bucket's largest class meet all its members, in blocks on
+    both sides, so the work grows with the members times those outside, however
+    large the largest class is. Full n-gram sets are compared.
     """
-    placed = stored(mixed.join(sets, "doc_id"), "apart")
-    inside = placed.select(
-        "key", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), "main",
-        *[F.col(name).alias(f"other_{name}") for name in ("doc_id", "class_id", "bands", "sketch", "n_grams", "grams")])
-    outside = placed.where("class_id != main").select(
-        "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        "doc_id", "class_id", "bands", "sketch", "n_grams", "grams")
-    # two members outside the largest class meet twice; one meeting is enough
-    once = (F.col("other_class_id") == F.col("main")) | (F.col("doc_id") < F.col("other_doc_id"))
-    sized = F.least("n_grams", "other_n_grams") >= similarity * F.greatest("n_grams", "other_n_grams")
-    differing = reduce(add, [F.bit_count(F.col("sketch")[at].bitwiseXOR(F.col("other_sketch")[at]))
-                             for at in range(-(-bands * rows * SKETCH_BITS // 64))])
-    first_key = F.coalesce(*[F.when(F.col("bands")[at] == F.col("other_bands")[at], bucket_key(F.lit(at), F.col("bands")[at]))
-                             for at in range(bands)])
+    sized = stored(mixed.join(grams.select("doc_id", "n_grams").hint("shuffle_merge"), "doc_id"), "apart")
+    apart = F.col("class_id") != F.col("main")
+    blocks = sized.groupBy("key").agg(
+        blocks_for(F.count_if(apart), F.sum(F.when(apart, F.col("n_grams")))).alias("outer"),
+        blocks_for(F.count("*"), F.sum("n_grams")).alias("inner"))
+    placed = sized.join(blocks, "key")
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), count).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    outside = placed.where(apart).select(
+        "key", own("outer").alias("low"), every("inner").alias("high"), "doc_id", "class_id", F.lit(True).alias("outside"))
+    members = placed.select(
+        "key", every("outer").alias("low"), own("inner").alias("high"), "doc_id", "class_id", F.lit(False).alias("outside"))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs_of_rows(batches, ["key", "low", "high"]):
+            ids, classes, outer = (rows.column(name).to_numpy() for name in ("doc_id", "class_id", "outside"))
+            one, other = np.flatnonzero(outer), np.flatnonzero(~outer)
+            left, right = np.nonzero(similar_members(rows, one, other, classes[one][:, None] != classes[other], similarity))
+            if len(left):
+                ends = ids[one[left]], ids[other[right]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
+
     # few bytes, much work: a fixed number of partitions keeps them from being merged into one task
     tasks = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    outside, inside = (side.repartition(tasks, "key", "block") for side in (outside, inside))
-    return outside.join(inside.hint("shuffle_merge"), ["key", "block"]).where(
-        (F.col("class_id") != F.col("other_class_id")) & once & sized & (differing <= most_differing_bits(similarity, bands * rows)) & (F.col("key") == first_key)
-        & enough_shared("grams", "other_grams", F.col("n_grams") + F.col("other_n_grams"), similarity)).select(
-        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+    return outside.unionByName(members).join(grams.hint("shuffle_merge"), "doc_id").repartition(tasks, "key", "low", "high") \
+        .sortWithinPartitions("key", "low", "high").mapInArrow(found, "a long, b long").distinct()
 
 
 def link_counts(members: DataFrame, signed: DataFrame, grams: DataFrame, similarity: float, bands: int) -> DataFrame:
@@ -309,17 +296,17 @@ def link_counts(members: DataFrame, signed: DataFrame, grams: DataFrame, similar
     the links of a large class grow with the square of its size. Buckets whose
     members all share an earlier band too have no pairs of their own.
     """
-    keyed = members.join(signed, "doc_id")
+    sets = signed.join(grams.hint("shuffle_merge"), "doc_id")
+    keyed = members.join(sets.drop("grams"), "doc_id")
     shared_before = [(F.min(F.col("bands")[at]) == F.max(F.col("bands")[at])) & (F.first("band") > at)
                      for at in range(bands - 1)]
     own = keyed.groupBy("key").agg(
-        F.ceil(F.count("*") / COUNTED_MEMBERS).cast("int").alias("blocks"),
+        blocks_for(F.count("*"), F.sum("n_grams")).alias("blocks"),
         reduce(or_, shared_before, F.lit(False)).alias("met")).where("not met").drop("met")
     block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     met = members.join(own, "key").select(
         "key", "doc_id", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")) \
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
-    sets = signed.join(grams.hint("shuffle_merge"), "doc_id")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs_of_rows(batches, ["key", "low", "high"]):
@@ -358,7 +345,7 @@ def links_within(rows: pa.Table, similarity: float) -> np.ndarray:
     """Links of each of a bucket's members in blocks ``low`` and ``high`` to the other block, or within the only one."""
     rows = rows.combine_chunks()
     low, high, band = (rows.column(name)[0].as_py() for name in ("low", "high", "band"))
-    block, sizes = rows.column("block").to_numpy(), rows.column("n_grams").to_numpy()
+    block = rows.column("block").to_numpy()
     bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(block), -1)
     one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
     meet = bands[one, band][:, None] == bands[other, band]
@@ -366,26 +353,32 @@ def links_within(rows: pa.Table, similarity: float) -> np.ndarray:
         meet &= bands[one, at][:, None] != bands[other, at]
     if low == high:
         np.fill_diagonal(meet, False)
+    linked = similar_members(rows, one, other, meet, similarity)
     counts = np.zeros(len(block), np.int64)
+    counts[one] += linked.sum(axis=1)
+    if low != high:
+        counts[other] += linked.sum(axis=0)
+    return counts
+
+
+def similar_members(rows: pa.Table, one: np.ndarray, other: np.ndarray, meet: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of ``meet``, a matrix of the rows ``one`` by ``other``, have similar n-gram sets."""
     if not meet.any():
-        return counts
+        return meet
+    sizes = rows.column("n_grams").to_numpy()
     grams = rows.column("grams").combine_chunks().flatten().to_numpy()
     _, column, times = np.unique(grams, return_inverse=True, return_counts=True)
     common = times[column] > 1
-    row, column = np.repeat(np.arange(len(block)), sizes)[common], (np.cumsum(times > 1) - 1)[column[common]]
+    row, column = np.repeat(np.arange(len(sizes)), sizes)[common], (np.cumsum(times > 1) - 1)[column[common]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     shared = np.zeros(meet.shape, np.float32)
     for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COUNTED_GRAMS):
         part = slice(*np.searchsorted(column, [begin, begin + COUNTED_GRAMS]))
-        has = np.zeros((len(block), min(COUNTED_GRAMS, int(column[-1]) + 1 - begin)), np.float32)
+        has = np.zeros((len(sizes), min(COUNTED_GRAMS, int(column[-1]) + 1 - begin)), np.float32)
         has[row[part], column[part] - begin] = 1
         shared += has[one] @ has[other].T
-    linked = meet & (shared * (1 + similarity) >= (sizes[one][:, None] + sizes[other]) * similarity - 1e-6)
-    counts[one] += linked.sum(axis=1)
-    if low != high:
-        counts[other] += linked.sum(axis=0)
-    return counts
+    return meet & (shared * (1 + similarity) >= (sizes[one][:, None] + sizes[other]) * similarity - 1e-6)
 
 
 def joining(links: DataFrame, classes: DataFrame) -> DataFrame:

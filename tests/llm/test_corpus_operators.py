@@ -98,8 +98,7 @@ def test_near_duplicates_share_a_class(spark, nothing):
 
 
 def test_candidates_of_different_classes_all_meet(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 3)
-    sketches = {at: [7, -1] if at < 9 else [0, 0] for at in range(12)}
+    monkeypatch.setattr(near_duplicates, "COUNTED_MEMBERS", 3)
     bands = [[10, 20 + at // 6] for at in range(12)]
     members = spark.createDataFrame(list(enumerate(bands)), "doc_id long, bands array<long>").selectExpr(
         "doc_id", "posexplode(bands) as (band, value)").select(
@@ -109,23 +108,12 @@ def test_candidates_of_different_classes_all_meet(spark, monkeypatch):
         members, spark.createDataFrame([(at, 0) for at in range(5)], "doc_id long, class_id long"))
     met = near_duplicates.pairs_with_largest(mixed).collect()
     assert {row["b"] for row in met if row["a"] < 5} == set(range(5, 12))
-    sets = spark.createDataFrame([(at, bands[at], sketch, 2, [1, 2] if at != 7 else [1, 3]) for at, sketch in sketches.items()],
-                                 "doc_id long, bands array<long>, sketch array<long>, n_grams int, grams array<int>")
-    found = near_duplicates.links_apart(mixed, sets, 0.8, 2, 20)
+    grams = {at: [1, 3] if at == 7 else [1, 2] if at < 9 else [4, 5] for at in range(12)}
+    sets = spark.createDataFrame([(at, 2, own) for at, own in grams.items()], "doc_id long, n_grams int, grams array<int>")
+    found = near_duplicates.links_apart(mixed, sets, 0.8)
     assert sorted(map(tuple, found.collect())) == [
         (a, b) for a in range(12) for b in range(a + 1, 12)
-        if classes[a] != classes[b] and sketches[a] == sketches[b] and 7 not in (a, b)]
-
-
-def test_sketches_keep_similar_texts():
-    dice = np.random.default_rng(1)
-    hashes, similarity = 108, 0.8
-    one = dice.integers(0, 2**32, (3000, hashes), np.uint32)
-    other = np.where(dice.random(one.shape) < similarity, one, dice.integers(0, 2**32, one.shape, np.uint32))
-    unlike = near_duplicates.sketches_of(one) ^ near_duplicates.sketches_of(other)
-    differing = np.bitwise_count(unlike.view(np.uint64)).sum(axis=1)
-    assert (differing <= near_duplicates.most_differing_bits(similarity, hashes)).mean() > 0.998
-    assert near_duplicates.sketches_of(one[:0].reshape(0, hashes)).shape[0] == 0
+        if classes[a] != classes[b] and grams[a] == grams[b]]
 
 
 def test_classes_equal_those_of_all_pairs(spark):
