@@ -2,7 +2,7 @@
 
 The source hands out ranges of offsets, at most so many per queue partition and
 micro-batch, whatever the others have left. Spark then reads the records of these
-ranges from the archive, with the ranges as filters, so that it skips the files
+ranges from the archive, with filters around the ranges, so that it skips the files
 and row groups outside them. Replays cut the archive in the same way at the
 borders of its own batches.
 """
@@ -20,6 +20,8 @@ from reelpulse.streaming.sources import BATCH_INTERVAL_SECONDS, RECORDS_PER_SECO
 
 # Records of one micro-batch of a replay. It is cached while the tasks run.
 REPLAYED_RECORDS = 50_000_000
+# Filters that choose the files of a micro-batch. Up to so many ranges, each has its own.
+MOST_FILTERS = 32
 RANGE_SCHEMA = "topic string, partition int, fromOffset bigint, untilOffset bigint"
 
 
@@ -88,13 +90,26 @@ def throttled_ranges(spark: SparkSession, positions: DataFrame, rate: int = RECO
 
 
 def records_in(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The archived records of one micro-batch of ranges."""
-    found: dict[str, list[Column]] = {}
-    for topic, partition, first, until in ranges.collect():
-        found.setdefault(topic, []).append((F.col("partition") == partition) & (F.col("offset") >= first)
-                                           & (F.col("offset") < until))
-    chosen = [(F.col("topic") == topic) & reduce(Column.__or__, own) for topic, own in found.items()]
-    return log.where(reduce(Column.__or__, chosen, F.lit(False)))
+    """The archived records of one micro-batch of ranges.
+
+    A queue may have thousands of partitions, so their ranges are joined. Files
+    are skipped by a few filters, each of which spans neighbouring ranges.
+    """
+    found = sorted(ranges.select("topic", "partition", "fromOffset", "untilOffset").collect())
+    if not found:
+        return log.where(F.lit(False))
+    size = -(-len(found) // MOST_FILTERS)
+    spans = []
+    for at in range(0, len(found), size):
+        topics, partitions, first, until = zip(*found[at:at + size])
+        spans.append(F.col("topic").between(topics[0], topics[-1])
+                     & F.col("partition").between(min(partitions), max(partitions))
+                     & (F.col("offset") >= min(first)) & (F.col("offset") < max(until)))
+    # one row per queue partition, so it can be broadcast
+    known = F.broadcast(log.sparkSession.createDataFrame(found, "_topic string, _partition int, _from long, _until long"))
+    return log.where(reduce(Column.__or__, spans)).join(
+        known, (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+        & (F.col("offset") >= F.col("_from")) & (F.col("offset") < F.col("_until")), "left_semi")
 
 
 def batch_ranges(spark: SparkSession, log: DataFrame, most_records: int = REPLAYED_RECORDS) -> DataFrame:

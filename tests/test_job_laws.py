@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from reelpulse import sources
 from reelpulse.plans import jobs
 from reelpulse.plans.inputs import enriched_events
+from reelpulse.streaming.intake import RANGE_SCHEMA, records_in
 from reelpulse.streaming.tasks import UserRecordsTask
 
 
@@ -22,6 +23,16 @@ def test_throttled_intake_caps_every_partition(spark, sf0001, scratch_dir):
     assert sum(r["records"] for r in rows) == lagging.count()
 
 
+def test_micro_batch_of_thousands_of_partitions(spark):
+    # made up for the test: 3,000 partitions with offsets 0 to 4, of which a micro-batch takes one to three
+    log = spark.range(15_000).select(F.lit("click").alias("topic"), (F.col("id") % 3_000).cast("int").alias("partition"),
+                                     F.floor(F.col("id") / 3_000).alias("offset"))
+    ranges = spark.createDataFrame([("click", at, at % 3, 3) for at in range(3_000)], RANGE_SCHEMA)
+    taken = records_in(log, ranges)
+    assert taken.count() == 6_000 and taken.columns == log.columns
+    assert taken.where((F.col("offset") < F.col("partition") % 3) | (F.col("offset") > 2)).isEmpty()
+
+
 def test_custom_job_stores_its_transform(spark, sf001):
     stored = jobs.custom_job_run(spark, sf001)
     direct = jobs.page_views_daily(enriched_events(spark, sf001))
