@@ -31,14 +31,21 @@ def console_json(enriched: DataFrame) -> Column:
         value = F.col(column)
         entries.append(F.when(applies & value.isNotNull(),
                               F.struct(F.lit(field).alias("key"), value.cast("variant").alias("value"))))
-    replaced = F.array_compact(F.array(*overwritten))
+    parts = F.struct(F.map_entries(payload).alias("read"), F.array_compact(F.array(*overwritten)).alias("replaced"),
+                     F.array_compact(F.array(*entries)).alias("added"))
+    # as an element of an array the parts are computed once, and not again for every field of the payload
+    return F.when(F.col("corrupt"), F.lit("{}")).otherwise(F.transform(F.array(parts), _merged)[0])
+
+
+def _merged(parts: Column) -> Column:
+    """The fields read from the payload without the replaced ones, and the added fields, as JSON."""
+    kept = F.filter(parts["read"], lambda entry: ~F.array_contains(parts["replaced"], entry["key"]))
     # of a repeated name the last entry counts, as map_concat takes each name once
-    names = F.map_keys(payload)
-    kept = F.map_from_entries(F.filter(F.map_entries(payload), lambda entry, at: (
-        ~F.array_contains(replaced, entry["key"])
-        & ~F.array_contains(F.slice(names, at + 2, F.greatest(F.size(names) - at - 1, F.lit(0))), entry["key"]))))
-    added = F.map_from_entries(F.array_compact(F.array(*entries)))
-    return F.when(F.col("corrupt"), F.lit("{}")).otherwise(F.to_json(F.map_concat(kept, added)))
+    names = kept["key"]
+    last = F.filter(kept, lambda entry, at: ~F.array_contains(
+        F.slice(names, at + 2, F.greatest(F.size(names) - at - 1, F.lit(0))), entry["key"]))
+    once = F.when(F.size(F.array_distinct(names)) == F.size(names), kept).otherwise(last)
+    return F.to_json(F.map_concat(F.map_from_entries(once), F.map_from_entries(parts["added"])))
 
 
 def _applies(field: str) -> Column:

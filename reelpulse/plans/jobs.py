@@ -198,14 +198,17 @@ def console_event_log(spark: SparkSession, root: str, now: int = ARCHIVE_CLOCK_M
     Fields the enrichment sets replace the payload's (a field set to NULL is
     left out); every other payload field, unknown ones included, keeps its
     JSON value. A corrupt record gives ``{}``. The text is also written to a
-    text sink for inspection.
+    text sink for inspection; both come from one pass over the archive.
     """
     from reelpulse.operators.console import console_json
 
     enriched = enriched_events(spark, root, now=now, keep_raw=True)
     out = enriched.select("topic", "partition", "offset", console_json(enriched).alias("json"))
-    out.select("json").write.mode("overwrite").text(f"{run_folder(spark, 'console_event_log')}/console")
-    return out
+    folder = run_folder(spark, "console_event_log")
+    out.write.parquet(f"{folder}/events")
+    written = spark.read.schema(out.schema).parquet(f"{folder}/events")
+    written.select("json").write.text(f"{folder}/console")
+    return written
 
 
 def event_archive_write(spark: SparkSession, root: str) -> DataFrame:
