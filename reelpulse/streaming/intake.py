@@ -119,7 +119,7 @@ def batch_ranges(spark: SparkSession, log: DataFrame, most_records: int = REPLAY
     records, first, until = found
     span = 0 if first is None else until - first
     positions = spark.createDataFrame([("batches", 0, first or 0, until or 0)], RANGE_SCHEMA)
-    return _range_stream(spark, positions, max(1, span * most_records // max(records, 1)))
+    return _range_stream(spark, positions, max(1, -(-span * most_records // max(records, 1))))
 
 
 def batches_in(log: DataFrame, ranges: DataFrame) -> DataFrame:
