@@ -21,6 +21,8 @@ _PROFILE_SOURCES = (
     ("country", "country"), ("province", "region"), ("city", "city"), ("verCode", "verCode"),
     ("isVip", "isVip"),
 )
+# What ``user_records`` reads of an enriched event besides its queue position.
+USER_EVENT_COLUMNS = ("kafkaTopic", "uuid", "rectime", "date", "corrupt", *[source for _, source in _PROFILE_SOURCES])
 USER_RECORD_COLUMNS = tuple(f.name for f in USER_RECORDS_SCHEMA.fields)
 
 

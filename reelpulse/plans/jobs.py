@@ -56,22 +56,25 @@ def catalogue_cache(spark: SparkSession, root: str, refresh_seconds: float = 600
 
 def replay_archive(spark: SparkSession, root: str, folder: str, tasks: list[Task],
                    ledger: OffsetLedger | None = None, now: int | None = ARCHIVE_CLOCK_MS,
-                   log: DataFrame | None = None, most_records: int = REPLAYED_RECORDS) -> StreamingApp:
+                   log: DataFrame | None = None, most_records: int = REPLAYED_RECORDS,
+                   catalogues: DimensionCache | None = None) -> StreamingApp:
     """Stream the archive, or the part of it in ``log``, through ``tasks`` until everything is processed.
 
     Micro-batches are cut between archived batches and hold about ``most_records``
     records. A replay that stopped may be started again with the same ``folder``:
-    it has a checkpoint of its own, and the tasks take no record twice.
+    it has a checkpoint of its own, and the tasks take no record twice. Pass
+    ``catalogues`` to load them once for several replays; the caller closes them.
     """
     log = sources.event_log(spark, root) if log is None else log
-    cache = catalogue_cache(spark, root)
+    cache = catalogues or catalogue_cache(spark, root)
     app = StreamingApp(spark, batch_ranges(spark, log, most_records), cache, tasks,
                        checkpoint=f"{folder}/checkpoint-{_uuid.uuid4().hex[:12]}", ledger=ledger, now=now,
                        fetch=lambda ranges: batches_in(log, ranges))
     try:
         app.run_backlog()
     finally:
-        cache.close()
+        if catalogues is None:
+            cache.close()
     return app
 
 

@@ -13,11 +13,13 @@ from reelpulse.operators.decode import decode_events
 from reelpulse.operators.enrich import enrich_events
 from reelpulse.sources import fs
 from reelpulse.sources.store import SEED, positions_of
-from reelpulse.sources.tables import spread_for_cpu
+from reelpulse.sources.tables import spread_for_cpu, spread_part_for_cpu
 from reelpulse.streaming.dimensions import DimensionCache
 from reelpulse.streaming.ledger import OffsetLedger
 from reelpulse.streaming.tasks import Task
 
+# The columns that the app itself needs to save positions and to leave out stored records.
+POSITION_COLUMNS = ("topic", "partition", "offset", "batch_id")
 _PASSTHROUGH = ("topic", "partition", "offset", "batch_id", "ts")
 
 
@@ -74,18 +76,25 @@ class StreamingApp:
         fs.write_marker(self.spark, f"{kept}/{first}/_SUCCESS")
         return first
 
+    def _columns_read(self, enriched: DataFrame) -> DataFrame:
+        """``enriched`` with the columns that some task reads, so that only these are worked out and cached."""
+        read = [getattr(task, "columns_read", None) for task in self.tasks]
+        if not read or None in read:
+            return enriched
+        return enriched.select(*dict.fromkeys([*POSITION_COLUMNS, *[name for names in read for name in names]]))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.first_number is None:
             self.first_number = self._first_number()
         batch_id += self.first_number
         batch = self.fetch(batch) if self.fetch else batch
         records = batch if "batch_id" in batch.columns else batch.withColumn("batch_id", F.lit(batch_id))
-        records = spread_for_cpu(records)
+        records = spread_part_for_cpu(records) if self.fetch else spread_for_cpu(records)
         videos, n_videos, topics, n_topics = self.dimensions.current()
         decoded = decode_events(records, keep_raw=self.keep_raw, passthrough=_PASSTHROUGH)
         enriched = enrich_events(decoded, videos, topics, now=self.now, tz=self.tz,
                                  video_rows=n_videos, topic_rows=n_topics)
-        enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
+        enriched = self._columns_read(enriched).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             positions = positions_of(enriched)
             for task in self.tasks:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from reelpulse.functions import composite_key, encode_events, surrogate_id
 from reelpulse.operators import merge as merges
 from reelpulse.operators.metrics import content_clicks, content_event_filter, home_click_filter, home_clicks
-from reelpulse.operators.users import user_records
+from reelpulse.operators.users import USER_EVENT_COLUMNS, user_records
 from reelpulse.schemas import CONTENT_CLICKS_SCHEMA, HOME_CLICKS_SCHEMA, PLACED_RECORDS_SCHEMA, USER_RECORDS_SCHEMA
 from reelpulse.sources.store import SEED, CommitLog, DayTable, LayeredTable, Positions, positions_of
 
@@ -42,6 +42,8 @@ class Task:
     name = "task"
     # Whether the task reads the raw payload text (``value``) of the batch.
     needs_raw = False
+    # Columns of the batch that the task reads besides ``app.POSITION_COLUMNS``, or None for all.
+    columns_read: tuple[str, ...] | None = None
     log: CommitLog
 
     def store(self, enriched: DataFrame, batch_id: int, now: int | None) -> dict:
@@ -138,6 +140,8 @@ class UserRecordsTask(Task):
     the positions they come from, and merges them with the seed when read.
     """
 
+    columns_read = USER_EVENT_COLUMNS
+
     def __init__(self, spark: SparkSession, root: str, mode: str = ADDITIVE, seed: DataFrame | None = None,
                  table_name: str = "user_records"):
         self.mode = mode
